@@ -10,7 +10,10 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests own their session, so they name their own shared folder.
+    scratch = tempfile.mkdtemp(prefix="riverbed-tests-")
     session = (SparkSession.builder.master("local[4]").appName("riverbed-tests")
+               .config("spark.checkpoint.dir", scratch)
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
@@ -18,10 +21,8 @@ def spark():
                .config("spark.driver.memory", "4g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="riverbed-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", scratch))
     yield session
     session.stop()
 
