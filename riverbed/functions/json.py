@@ -34,7 +34,7 @@ def parse_whole(text: Column | str) -> Column:
     that array invalid or longer than one element.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]")))
-    return F.when(F.variant_get(wrapped, "$[1]").isNull(), F.variant_get(wrapped, "$[0]"))
+    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def starts_object(text: Column | str) -> Column:
@@ -44,7 +44,7 @@ def starts_object(text: Column | str) -> Column:
 
 def member(v: Column, path: str) -> Column:
     """The VARIANT at ``path`` (``$.a.b``); SQL NULL when absent, VARIANT null for JSON null."""
-    return F.variant_get(v, path)
+    return F.variant_get(v, path, "variant")
 
 
 def kind(v: Column) -> Column:
