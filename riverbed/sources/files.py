@@ -7,14 +7,11 @@ so a landed table and a live directory are interchangeable.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import decode_utf8
-
-_POINTER = "CURRENT"
+from riverbed.sources import versions
 
 
 def read_directory(spark: SparkSession, directory: str, recursive: bool = False) -> DataFrame:
@@ -34,46 +31,25 @@ def whole_files(files: DataFrame) -> DataFrame:
                         F.col("length").alias("bytes"))
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 def write_archive(files: DataFrame, archive_root: str, num_files: int = 1) -> str:
     """Pack files into a SequenceFile of (file name, content) ``Text`` records.
 
-    Each call writes a new version folder below ``archive_root`` and only then
-    points ``archive_root/CURRENT`` at it (write-then-rename), so a failed or
-    interrupted run leaves the previous archive in force.  Older versions are
-    left in place for the operator's retention policy.  Returns the version path.
+    Each call writes a complete new version below ``archive_root`` and only then
+    publishes it (see ``sources.versions``), so a failed or interrupted run
+    leaves the previous archive in force.  Returns the version path.
     """
     spark = files.sparkSession
-    version = f"{archive_root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    version = versions.new_version_path(archive_root)
     records = whole_files(files).select("path", "content").repartition(num_files)
     (records.rdd.map(lambda r: (r[0], r[1] if r[1] is not None else ""))
      .saveAsSequenceFile(version))
-    fs, _, jvm = _hadoop_fs(spark, archive_root)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{archive_root.rstrip('/')}/.{_POINTER}-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    final = jvm.org.apache.hadoop.fs.Path(f"{archive_root.rstrip('/')}/{_POINTER}")
-    if fs.exists(final):
-        fs.delete(final, False)  # the pointer file is ours; the archives are never removed
-    if not fs.rename(tmp, final):
-        raise RuntimeError(f"could not publish archive pointer under {archive_root}")
+    versions.publish(spark, archive_root, version)
     return version
 
 
-def current_archive(spark: SparkSession, archive_root: str) -> str:
-    """The version folder ``archive_root/CURRENT`` points at."""
-    return spark.read.text(f"{archive_root.rstrip('/')}/{_POINTER}").first()[0]
-
-
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     """Scan the current archive back into ``file_name, content`` rows."""
-    rdd = spark.sparkContext.sequenceFile(current_archive(spark, archive_root),
+    rdd = spark.sparkContext.sequenceFile(versions.current(spark, archive_root),
                                           "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
     return spark.createDataFrame(rdd, "file_name string, content string")
 
