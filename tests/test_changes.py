@@ -106,3 +106,27 @@ def test_route_job_writes_outputs(spark, sf01, tmp_path):
         routing.routed(ch, rules).where(F.col("output") == "dimension")), f"{out}/dimensions")
     assert spark.read.parquet(again).count() == dims.count()
     assert spark.catalog.tableExists("dim_user_info")
+
+
+from riverbed.plans import changes_sql
+from tests.helpers import assert_same
+
+SQL_CASES = [
+    ("drop_delete_changes", changes.drop_delete_changes, changes_sql.DROP_DELETE_CHANGES_SQL),
+    ("table_change_counts", changes.table_change_counts, changes_sql.TABLE_CHANGE_COUNTS_SQL),
+    ("user_dimension_history", changes.user_dimension_history, changes_sql.USER_DIMENSION_HISTORY_SQL),
+    ("order_status_by_day", changes.order_status_by_day, changes_sql.ORDER_STATUS_BY_DAY_SQL),
+    ("rules_snapshot_then_changes", routing.rules_snapshot_then_changes,
+     changes_sql.RULES_SNAPSHOT_THEN_CHANGES_SQL),
+    ("parsed_rules", routing.parsed_rules, changes_sql.PARSED_RULES_SQL),
+    ("current_rules", routing.current_rules, changes_sql.CURRENT_RULES_SQL),
+    ("dimension_schemas", routing.dimension_schemas, changes_sql.DIMENSION_SCHEMAS_SQL),
+    ("matched_rules", routing.matched_rules, changes_sql.MATCHED_RULES_SQL),
+    ("unrouted_changes", routing.unrouted_changes, changes_sql.UNROUTED_CHANGES_SQL),
+    ("write_by_topic", routing.write_by_topic, changes_sql.WRITE_BY_TOPIC_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_matches_reference_sql(spark, sf01, name, fn, sql):
+    assert assert_same(fn(spark, sf01), sf01, sql) > 0
