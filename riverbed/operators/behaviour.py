@@ -54,7 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         reason.alias("reason"),
         mid.alias("mid"),
         J.scalar_text(is_new).alias("is_new_in"),
-        (J.text_of(is_new) == F.lit("1")).alias("claim"),
+        F.coalesce(J.text_of(is_new) == F.lit("1"), F.lit(False)).alias("claim"),
         is_start.alias("is_start"),
         J.scalar_text(J.member(F.col("doc"), "$.page.page_id")).alias("page_id"),
         J.scalar_text(J.member(F.col("doc"), "$.page.last_page_id")).alias("last_page_id"),
@@ -138,10 +138,14 @@ def split(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_lines(lines)
     marked = parsed.join(first_claims(clean(parsed)), "seq", "left")
+    is_new = F.when(F.col("claim") & F.col("kept").isNotNull(), F.lit("1")) \
+        .when(F.col("claim"), F.lit("0")).otherwise(F.col("is_new_in"))
+    return outputs(marked.withColumn("is_new", F.when(F.col("reason").isNull(), is_new)))
+
+
+def outputs(marked: DataFrame) -> DataFrame:
+    """Output rows of parsed lines that already carry their corrected ``is_new``."""
     is_clean = F.col("reason").isNull()
-    is_new = F.when(is_clean, F.when(F.col("claim") & F.col("kept").isNotNull(), F.lit("1"))
-                    .when(F.col("claim"), F.lit("0")).otherwise(F.col("is_new_in")))
-    marked = marked.withColumn("is_new", is_new)
     null_text = F.lit(None).cast("string")
     is_page = is_clean & ~F.col("is_start")
     event = F.struct(

@@ -26,20 +26,22 @@ def image_json(image: Column) -> Column:
     return F.when(J.is_null_or_absent(image), F.lit("{}")).otherwise(F.to_json(image))
 
 
-def envelopes(records: DataFrame, database: str | None = None) -> DataFrame:
+def envelopes(records: DataFrame, database: str | None = None, dedupe: bool = True) -> DataFrame:
     """One envelope per seq: seq, database, table_name, type, commit_ms, before, after, row_id.
 
     Tombstones (NULL value) give nothing; records delivered twice (same seq)
     count once.  ``before_v`` and ``after_v`` keep the images as VARIANT for
     later steps.  With ``database`` only that database's records are kept
-    (the filter runs before the de-duplication, on the topic text).
+    (the filter runs before the de-duplication, on the topic text).  Streams
+    pass ``dedupe=False`` after de-duplicating within a watermark.
     """
     parts = F.split(F.col("topic"), "[.]")
     kept = records.where(F.col("value").isNotNull())
     kept = kept.withColumn("database", F.get(parts, 1)).withColumn("table_name", F.get(parts, 2))
     if database is not None:
         kept = kept.where(F.col("database") == F.lit(database))
-    kept = kept.dropDuplicates(["seq"])
+    if dedupe:
+        kept = kept.dropDuplicates(["seq"])
     doc = F.try_parse_json(F.col("value"))
     parsed = kept.select("seq", "database", "table_name", doc.alias("doc")).where(F.col("doc").isNotNull())
     before = J.member(F.col("doc"), "$.before")

@@ -155,3 +155,8 @@ SELECT mid, count(*) FILTER (WHERE claim) AS claims,
        count(*) FILTER (WHERE claim AND is_new = '1') AS kept,
        min(CASE WHEN claim THEN seq END) AS first_claim_seq, count(*) AS lines
 FROM fl GROUP BY mid HAVING count(*) FILTER (WHERE claim) > 0"""
+
+UNIQUE_VISITORS_SQL = f"""WITH {_LINES},
+e AS (SELECT mid, DATE '1970-01-01' + CAST(floor(ts_ms / 86400000) AS INTEGER) AS day, seq, page_id
+      FROM fl WHERE NOT is_start AND last_page_id IS NULL AND ts_ms IS NOT NULL)
+SELECT DISTINCT ON (mid, day) mid, day, seq, page_id FROM e ORDER BY mid, day, seq"""

@@ -44,6 +44,8 @@ def current(spark: SparkSession, root: str) -> str:
     """The version path named by the newest pointer under ``root``."""
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
+    if not fs.exists(Path(root)):
+        raise FileNotFoundError(f"nothing published under {root}")
     names = sorted(st.getPath().getName() for st in fs.listStatus(Path(root))
                    if st.getPath().getName().startswith(_PREFIX))
     if not names:
