@@ -7,7 +7,7 @@ a missing member and a JSON ``null`` differ) and unknown members survive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON white space allowed before a value.
@@ -37,6 +37,17 @@ def parse_whole(text: Column | str) -> Column:
     return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str = "doc") -> DataFrame:
+    """Add a parsed VARIANT column that is computed exactly once per row.
+
+    The value is produced by a one-element ``explode`` rather than a plain
+    projection: the optimizer pushes filters through projections by inlining
+    their expressions, which would repeat the JSON parse for every reference
+    in the filter, but it cannot inline a generator's output.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def starts_object(text: Column | str) -> Column:
     """True when the first non-blank character is ``{`` (cheap object test after parsing)."""
     return _c(text).rlike("^" + _JSON_SPACE + "\\{")

@@ -34,7 +34,7 @@ _OUTPUT_ROWS = ("array<struct<stream:string,seq:bigint,pos:int,mid:string,is_new
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``doc`` (the line as a VARIANT object, or NULL) and the fields the split reads."""
     doc = F.when(J.starts_object("value"), J.parse_whole("value"))
-    parsed = lines.withColumn("doc", doc)
+    parsed = J.with_parsed(lines, doc, "doc")
     start = J.member(F.col("doc"), "$.start")
     displays = J.member(F.col("doc"), "$.displays")
     page = J.member(F.col("doc"), "$.page")
@@ -127,7 +127,7 @@ def display_record(displays: DataFrame) -> Column:
     return F.to_json(J.put(J.object_map(F.col("e")), "page_id", parent_page_id))
 
 
-def split(lines: DataFrame) -> DataFrame:
+def split(lines: DataFrame, with_records: bool = True) -> DataFrame:
     """All four outputs in one DataFrame, tagged by ``stream``.
 
     Columns: stream, seq, pos, mid, is_new, page_id, reason, record (the text
@@ -140,11 +140,15 @@ def split(lines: DataFrame) -> DataFrame:
     marked = parsed.join(first_claims(clean(parsed)), "seq", "left")
     is_new = F.when(F.col("claim") & F.col("kept").isNotNull(), F.lit("1")) \
         .when(F.col("claim"), F.lit("0")).otherwise(F.col("is_new_in"))
-    return outputs(marked.withColumn("is_new", F.when(F.col("reason").isNull(), is_new)))
+    return outputs(marked.withColumn("is_new", F.when(F.col("reason").isNull(), is_new)), with_records)
 
 
-def outputs(marked: DataFrame) -> DataFrame:
-    """Output rows of parsed lines that already carry their corrected ``is_new``."""
+def outputs(marked: DataFrame, with_records: bool = True) -> DataFrame:
+    """Output rows of parsed lines that already carry their corrected ``is_new``.
+
+    ``with_records=False`` leaves ``record`` NULL, for reports that only need
+    the row fields and should not pay for re-serialising JSON.
+    """
     is_clean = F.col("reason").isNull()
     null_text = F.lit(None).cast("string")
     is_page = is_clean & ~F.col("is_start")
@@ -154,7 +158,8 @@ def outputs(marked: DataFrame) -> DataFrame:
         F.col("seq"), F.lit(0).alias("pos"),
         F.when(is_clean, F.col("mid")).alias("mid"), F.col("is_new"),
         F.when(is_page, F.col("page_id")).alias("page_id"), F.col("reason"),
-        F.when(is_clean, corrected_record(marked)).otherwise(F.col("value")).alias("record"))
+        (F.when(is_clean, corrected_record(marked)).otherwise(F.col("value")) if with_records
+         else null_text).alias("record"))
     parent_page_id = J.member(F.col("doc"), "$.page.page_id")
 
     def one_display(e, i):
@@ -162,7 +167,8 @@ def outputs(marked: DataFrame) -> DataFrame:
             F.lit(DISPLAY).alias("stream"), F.col("seq"), (i + 1).cast("int").alias("pos"),
             null_text.alias("mid"), null_text.alias("is_new"), F.col("page_id"),
             null_text.alias("reason"),
-            F.to_json(J.put(J.object_map(e), "page_id", parent_page_id)).alias("record")))
+            (F.to_json(J.put(J.object_map(e), "page_id", parent_page_id)) if with_records
+             else null_text).alias("record")))
 
     shown = F.filter(F.transform("displays_arr", one_display), lambda x: x.isNotNull())
     rows = F.concat(F.array(event), F.when(is_page & F.col("displays_arr").isNotNull(), shown)

@@ -43,7 +43,8 @@ def envelopes(records: DataFrame, database: str | None = None, dedupe: bool = Tr
     if dedupe:
         kept = kept.dropDuplicates(["seq"])
     doc = F.try_parse_json(F.col("value"))
-    parsed = kept.select("seq", "database", "table_name", doc.alias("doc")).where(F.col("doc").isNotNull())
+    parsed = J.with_parsed(kept.select("seq", "database", "table_name", "value"), doc, "doc") \
+        .drop("value").where(F.col("doc").isNotNull())
     before = J.member(F.col("doc"), "$.before")
     after = J.member(F.col("doc"), "$.after")
     row_id = F.coalesce(F.try_variant_get(after, "$.id", "bigint"),

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from riverbed.functions import json as J
 from riverbed.operators import changes as c
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_for_parsing
 
 ENVELOPE_COLUMNS = ("seq", "database", "table_name", "type", "commit_ms", "before", "after")
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "db_changes")
+    return read_for_parsing(spark, tables_dir, "db_changes", ["seq", "topic", "value", "captured_at"])
 
 
 def change_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:

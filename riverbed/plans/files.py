@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from riverbed.operators import text as t
 from riverbed.session import shared_path
 from riverbed.sources import files as fs
-from riverbed.sources.tables import read_table, table_path
+from riverbed.sources.tables import read_for_parsing, table_path
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "small_files")
+    return read_for_parsing(spark, tables_dir, "small_files", ["path", "modified_at", "length", "content"])
 
 
 def read_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

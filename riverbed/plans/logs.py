@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from riverbed.functions import json as J
 from riverbed.operators import behaviour as b
 from riverbed.operators.graph import pagerank
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_for_parsing
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "base_log")
+    return read_for_parsing(spark, tables_dir, "base_log", ["seq", "value", "arrived_at"])
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def refine_logs(lines: DataFrame, out_root: str) -> None:
 
 def refine_behaviour_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every output row of the refinement: stream, seq, pos, mid, is_new, page_id, reason."""
-    return b.split(_lines(spark, tables_dir)).select(
+    return b.split(_lines(spark, tables_dir), with_records=False).select(
         "stream", "seq", "pos", "mid", "is_new", "page_id", "reason")
 
 
@@ -204,6 +204,8 @@ def page_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = (f.select(src.alias("src"), dst.alias("dst"))
              .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
+    # One row per distinct page pair: read twice below (ranks and in-weights), scanned once.
+    edges = edges.cache()
     ranks = pagerank(edges)
     in_weight = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_weight"))
     return (ranks.join(in_weight, "node", "left")

@@ -17,7 +17,7 @@ from riverbed.operators import changes as c
 from riverbed.operators import routing as rt
 from riverbed.session import shared_path
 from riverbed.sources import versions
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_for_parsing, read_table
 
 RULE_DATABASE, RULE_TABLE = "realtime_config", "table_process"
 DEFAULT_TOPIC = "dwd_default"
@@ -28,7 +28,8 @@ def _rule_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _changes(spark: SparkSession, tables_dir: str, database: str = "shop") -> DataFrame:
-    return c.drop_deletes(c.envelopes(read_table(spark, tables_dir, "db_changes"), database))
+    records = read_for_parsing(spark, tables_dir, "db_changes", ["seq", "topic", "value", "captured_at"])
+    return c.drop_deletes(c.envelopes(records, database))
 
 
 def routed(changes: DataFrame, rule_records: DataFrame) -> DataFrame:

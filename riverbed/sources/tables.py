@@ -16,3 +16,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     prunes the Parquet read schema and pushes their filters into the scan.
     """
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a few-split input over the cluster before CPU-heavy row work (JSON parsing).
+
+    A large input already arrives in many splits and is returned untouched (no
+    shuffle).  An input with fewer scan partitions than the cluster's default
+    parallelism -- a small table in one file, one row group -- is
+    round-robin repartitioned, which moves little data and lets every core parse.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_for_parsing(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """Read the named columns of a table whose rows are parsed next (see ``spread_for_cpu``)."""
+    return spread_for_cpu(read_table(spark, tables_dir, name).select(*columns))
