@@ -41,7 +41,9 @@ def envelopes(records: DataFrame, database: str | None = None, dedupe: bool = Tr
     if database is not None:
         kept = kept.where(F.col("database") == F.lit(database))
     if dedupe:
-        kept = kept.dropDuplicates(["seq"])
+        # Records sharing a seq are identical copies, so whole-row distinct drops them; it
+        # plans as a hash aggregate that already removes copies map-side.
+        kept = kept.select("seq", "database", "table_name", "value").distinct()
     doc = F.try_parse_json(F.col("value"))
     parsed = J.with_parsed(kept.select("seq", "database", "table_name", "value"), doc, "doc") \
         .drop("value").where(F.col("doc").isNotNull())

@@ -58,8 +58,13 @@ def table_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("changes"), F.countDistinct("row_id").alias("rows")))
 
 
-def _current(spark: SparkSession, tables_dir: str, database: str = "shop") -> DataFrame:
-    return c.latest_rows(c.envelopes(_records(spark, tables_dir), database))
+def _current(spark: SparkSession, tables_dir: str, database: str = "shop",
+             tables: list[str] | None = None) -> DataFrame:
+    env = c.envelopes(_records(spark, tables_dir), database)
+    if tables:
+        # Filters on table_name run before the JSON parse (it comes from the topic text).
+        env = env.where(F.col("table_name").isin(tables))
+    return c.latest_rows(env)
 
 
 def latest_row_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +104,10 @@ def order_lines_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     skewed join key; adaptive execution splits that partition, and the fixed
     province table is broadcast.
     """
-    cur = _current(spark, tables_dir)
+    # One pass over the change log builds the current rows of all four tables; the
+    # four join sides read that persisted result instead of replaying the log again.
+    cur = _current(spark, tables_dir, tables=["order_detail", "order_info", "sku_info", "base_province"])
+    cur = cur.persist()
     detail = cur.where(F.col("table_name") == F.lit("order_detail"))
     sku_text = J.scalar_text(J.member(F.col("row_v"), "$.sku_num"))
     lines = detail.select(
@@ -124,7 +132,7 @@ def order_lines_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders per creation day and current status, with their exact total amount."""
-    orders = _current(spark, tables_dir).where(F.col("table_name") == F.lit("order_info"))
+    orders = _current(spark, tables_dir, tables=["order_info"])
     created = J.scalar_text(J.member(F.col("row_v"), "$.create_time"))
     return (orders.select(F.substring(created, 1, 10).alias("day"),
                           J.scalar_text(J.member(F.col("row_v"), "$.order_status")).alias("order_status"),
