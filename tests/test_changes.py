@@ -2,6 +2,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from riverbed.plans import changes, routing
 from tests import reference_changes as ref
@@ -130,3 +131,53 @@ SQL_CASES = [
 @pytest.mark.parametrize("name,fn,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_matches_reference_sql(spark, sf01, name, fn, sql):
     assert assert_same(fn(spark, sf01), sf01, sql) > 0
+
+
+def _rule_table(spark, path, records):
+    rows = []
+    for seq, op, before, after in records:
+        value = json.dumps({"before": before, "after": after, "op": op, "ts_ms": 1000 + seq})
+        rows.append((seq, "cfg.realtime_config.table_process", value))
+    spark.createDataFrame(rows, "seq bigint, topic string, value string").write.parquet(path)
+
+
+def test_rule_replay_edge_cases(spark, tmp_tables):
+    # Made-up rule-table changes: a snake_case rule, a replaced rule, a key change and a delete.
+    a = {"sourceTable": "t1", "operateType": "insert", "sinkType": "kafka", "sinkTable": "f1",
+         "sinkColumns": "id", "sinkPk": None, "sinkExtend": None}
+    b = {"source_table": " t2 ", "operate_type": "insert", "sink_type": "hbase", "sink_table": "d2",
+         "sink_columns": "id, name", "sink_pk": None, "sink_extend": " x "}
+    a2 = dict(a, sinkTable="f1b")
+    moved = dict(a2, operateType="update")
+    _rule_table(spark, f"{tmp_tables}/rule_changes.parquet",
+                [(1, "r", None, a), (2, "r", None, b), (3, "u", a, a2), (4, "u", a2, moved),
+                 (5, "d", b, None)])
+    got = {(r.source_table, r.operate_type): r.sink_table
+           for r in routing.current_rules(spark, tmp_tables).collect()}
+    assert got == {("t1", "update"): "f1b"}
+    parsed = {r.seq: (r.source_table, r.sink_pk, r.sink_extend)
+              for r in routing.parsed_rules(spark, tmp_tables).collect()}
+    assert parsed[2] == ("t2", "id", "x") and parsed[1][1:] == ("id", "")
+    assert 5 not in parsed
+
+
+def test_envelope_edge_cases(spark, tmp_tables):
+    # Made-up change records: each op, an unknown op, a tombstone and a copy.
+    recs = [(1, "s.shop.t", '{"before":null,"after":{"id":1,"v":null},"op":"c","ts_ms":5}'),
+            (2, "s.shop.t", '{"before":{"id":1},"after":{"id":1,"v":2},"op":"u","ts_ms":6}'),
+            (3, "s.shop.t", '{"before":{"id":1},"after":null,"op":"d","ts_ms":7}'),
+            (4, "s.shop.t", None),
+            (5, "s.shop.t", '{"before":null,"after":{"id":9},"op":"r","ts_ms":8}'),
+            (6, "s.shop.t", '{"before":null,"after":{"id":10},"op":"X","ts_ms":9}'),
+            (6, "s.shop.t", '{"before":null,"after":{"id":10},"op":"X","ts_ms":9}'),
+            (7, "s.shop.t", '{"before":null,"after":{"id":11,"amount":12345678901234567890.12},"op":"c"}')]
+    spark.createDataFrame(recs, "seq bigint, topic string, value string") \
+        .withColumn("captured_at", F.current_timestamp()).write.parquet(f"{tmp_tables}/db_changes.parquet")
+    got = {r.seq: (r.type, r.before, canonical_json(r.after))
+           for r in changes.change_envelope(spark, tmp_tables).collect()}
+    assert got[1] == ("insert", "{}", canonical_json('{"id":1}'))
+    assert got[3][0] == "delete" and got[3][2] == "{}"
+    assert got[5][0] == "read" and got[6][0] == "x" and 4 not in got and len(got) == 6
+    assert "12345678901234567890.12" in got[7][2]
+    kept = {r.seq for r in changes.drop_delete_changes(spark, tmp_tables).collect()}
+    assert kept == {1, 2, 5, 6, 7}

@@ -95,3 +95,22 @@ def test_write_leaderboard_lines(spark, tmp_tables, sf01):
     live.write_leaderboard(live.host_leaderboard(spark, sf01), out)
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines and all(line.count("\t") == 1 for line in lines)
+
+
+def test_approx_gold_quantiles_within_rank_error(spark, sf01):
+    import math
+    from riverbed.operators import gifts as g
+    pairs = spark.read.parquet(f"{sf01}/live_sessions.parquet").where("area is not null") \
+        .select("vid", "area").distinct()
+    amounts = g.valid_gifts(spark.read.parquet(f"{sf01}/gift_records.parquet")).select("vid", "gold") \
+        .join(pairs, "vid").groupBy("area").agg(F.sort_array(F.collect_list("gold")).alias("a")).collect()
+    exact = {r.area: r.a for r in amounts}
+    got = live.approx_gold_quantiles(spark, sf01).collect()
+    assert {r.area for r in got} == set(exact)
+    for r in got:
+        a = exact[r.area]
+        assert r.gifts == len(a)
+        for q, v in ((0.5, r.p50), (0.99, r.p99)):
+            want_rank = math.ceil(q * len(a))
+            ranks = [i + 1 for i, x in enumerate(a) if x == v]
+            assert ranks and min(abs(k - want_rank) for k in ranks) <= 0.01 * len(a)
