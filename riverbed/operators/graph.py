@@ -3,15 +3,26 @@
 Edges are ``src, dst, weight``.  With N nodes and damping d, the rank solves
 ``r(v) = (1-d)/N + d * (sum_{u->v} r(u) w(u,v)/out(u) + sum_{u dangling} r(u)/N)``.
 
-Small graphs (node and edge counts checked against explicit bounds) are solved
-in one pass on the driver with exact sparse power iteration; larger graphs
-iterate as Spark joins and aggregations, cutting lineage with ``checkpoint()``
-in the shared checkpoint folder.
+The dangling term is the same number for every node, so ``r`` is proportional to
+the solution of ``(I - d P^T) x = 1/N`` where P holds only the real links
+(``P[u, v] = w(u,v)/out(u)``, zero rows for dangling nodes); ``r = x / sum(x)``.
+
+That system is solved by block Jacobi.  Nodes are hashed into blocks of at most
+about ``block_nodes`` nodes.  Each round, the flow along links that cross blocks
+is summed per target node (a join and a partial-then-final aggregation), and
+every block then solves its own links exactly, one block per ``applyInPandas``
+group.  A graph that fits one block converges in two rounds; a larger one
+converges at least as fast as power iteration.  No task holds more than one
+bounded block, only scalars reach the driver, and the values are checkpointed
+in the shared checkpoint folder every few rounds.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,63 +32,82 @@ def _nodes(edges: DataFrame) -> DataFrame:
             .union(edges.select(F.col("dst").alias("node"))).distinct())
 
 
-def _solve_small(src, dst, w, n, damping, tol, max_iter):
-    out = np.zeros(n)
-    np.add.at(out, src, w)
-    share = np.where(out[src] > 0, w / out[src], 0.0)
-    dangling = out == 0
-    r = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        nxt = np.zeros(n)
-        np.add.at(nxt, dst, r[src] * share)
-        nxt = (1 - damping) / n + damping * (nxt + r[dangling].sum() / n)
-        done = np.abs(nxt - r).sum() < tol
-        r = nxt
-        if done:
-            break
-    return r
+def _block_solver(damping: float, n_total: int):
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Rows with a source are links inside the block (zero self-links list every node);
+        # rows without one carry the flow arriving from other blocks.
+        inside = pdf[pdf["src"].notna()]
+        names = pd.Index(pd.unique(inside["dst"]))
+        k = len(names)
+        a = np.zeros((k, k))
+        np.add.at(a, (names.get_indexer(inside["dst"]), names.get_indexer(inside["src"])),
+                  inside["share"].to_numpy(dtype=float))
+        arriving = pdf[pdf["src"].isna()]
+        b = np.full(k, 1.0 / n_total)
+        np.add.at(b, names.get_indexer(arriving["dst"]), damping * arriving["share"].to_numpy(dtype=float))
+        x = np.linalg.solve(np.eye(k) - damping * a, b)
+        return pd.DataFrame({"node": names, "x": x})
+    return solve
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 1000,
-             max_local_nodes: int = 100_000, max_local_edges: int = 5_000_000) -> DataFrame:
-    """Rank of every node: ``node, rank`` (ranks sum to 1)."""
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_rounds: int = 1000,
+             block_nodes: int = 2048, rounds_per_checkpoint: int = 8) -> DataFrame:
+    """Rank of every node: ``node, rank`` (ranks sum to 1).
+
+    Stops when the L1 distance to the fixed point, bounded from the last
+    round's movement, is below ``tol`` times the values' sum.  Values are
+    cached each round and checkpointed every ``rounds_per_checkpoint`` rounds,
+    so a lost executor recomputes at most that many rounds.
+    """
     spark = edges.sparkSession
+    node_type = edges.schema["src"].dataType.simpleString()
     edges = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
-    # At most max_local_edges + 1 aggregated edges ever reach the driver; more means "large".
-    pdf = edges.limit(max_local_edges + 1).toPandas()
-    names = sorted(set(pdf["src"]) | set(pdf["dst"]))
-    if len(pdf) <= max_local_edges and len(names) <= max_local_nodes:
-        if not names:
-            return spark.createDataFrame([], "node string, rank double")
-        index = {v: i for i, v in enumerate(names)}
-        r = _solve_small(pdf["src"].map(index).to_numpy(), pdf["dst"].map(index).to_numpy(),
-                         pdf["weight"].to_numpy(dtype=float), len(names), damping, tol, max_iter)
-        return spark.createDataFrame([(v, float(x)) for v, x in zip(names, r)], "node string, rank double")
-    return _pagerank_distributed(edges, _nodes(edges).count(), damping, tol, max_iter)
+    nodes = _nodes(edges).cache()
+    n = nodes.count()
+    if n == 0:
+        nodes.unpersist()
+        return spark.createDataFrame([], f"node {node_type}, rank double")
+    # Twice as many blocks as strictly needed keeps hashed blocks under block_nodes.
+    blocks = max(1, math.ceil(2 * n / block_nodes)) if n > block_nodes // 2 else 1
 
+    def block(c):
+        return F.pmod(F.xxhash64(c), F.lit(blocks))
 
-def _pagerank_distributed(edges: DataFrame, n: int, damping: float, tol: float,
-                          max_iter: int, checkpoint_every: int = 10) -> DataFrame:
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = (edges.join(out, "src")
-             .select("src", "dst", (F.col("weight") / F.col("out")).alias("share")).cache())
-    nodes = _nodes(edges).cache()
-    dangling = nodes.join(out.withColumnRenamed("src", "node"), "node", "left_anti").cache()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).cache()
-    for i in range(max_iter):
-        # Rank mass held by nodes without out-links is spread evenly: one number per iteration.
-        lost = ranks.join(dangling, "node").agg(F.sum("rank")).first()[0] or 0.0
-        flow = (links.join(ranks.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("rank") * F.col("share")).alias("flow")))
-        nxt = nodes.join(flow, "node", "left").select(
-            "node", ((1 - damping) / n + damping * (F.coalesce("flow", F.lit(0.0)) + lost / n))
-            .alias("rank"))
-        nxt = nxt.checkpoint() if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        change = (nxt.join(ranks.withColumnRenamed("rank", "old"), "node")
-                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks.unpersist()
-        ranks = nxt
-        if change < tol:
+             .select("src", "dst", (F.col("weight") / F.col("out")).alias("share"),
+                     block("src").alias("sblk"), block("dst").alias("blk")))
+    self_links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
+                              F.lit(0.0).alias("share"), block("node").alias("blk"))
+    inside = (links.where(F.col("sblk") == F.col("blk")).drop("sblk")
+              .unionByName(self_links).cache())
+    crossing = links.where(F.col("sblk") != F.col("blk")).drop("sblk", "blk").cache()
+    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+    nodes.unpersist()
+    solve = _block_solver(damping, n)
+    held = []
+    for i in range(max_rounds):
+        arriving = (crossing.join(x.withColumnRenamed("node", "src"), "src")
+                    .groupBy("dst").agg(F.sum(F.col("x") * F.col("share")).alias("share"))
+                    .select(F.lit(None).cast(node_type).alias("src"), "dst", "share", block("dst").alias("blk")))
+        nxt = (inside.unionByName(arriving).groupBy("blk")
+               .applyInPandas(solve, f"node {node_type}, x double")).cache()
+        # This job fills the cache of the new values and measures how far they moved.
+        stats = (nxt.join(x.withColumnRenamed("x", "old"), "node")
+                 .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("moved"), F.sum("x").alias("mass"))
+                 .first())
+        held.append(nxt)
+        x = nxt
+        # Each round contracts the L1 error by at least d: ||x - x*|| <= d * moved / (1 - d).
+        converged = damping * stats["moved"] / (1.0 - damping) <= tol * stats["mass"]
+        if converged or (i + 1) % rounds_per_checkpoint == 0:
+            x = nxt.checkpoint()
+            for df in held:
+                df.unpersist()
+            held = []
+        if converged:
             break
-    return ranks
+    total = x.agg(F.sum("x")).first()[0]
+    for df in (inside, crossing, *held):
+        df.unpersist()
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))

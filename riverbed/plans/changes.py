@@ -101,8 +101,10 @@ def order_lines_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current order lines with their order, product and province.
 
     Every current order line is kept (left joins).  A hot product shows up as a
-    skewed join key; adaptive execution splits that partition, and the fixed
-    province table is broadcast.
+    skewed join key; adaptive execution splits that partition.  No side is
+    hinted for broadcast: adaptive execution broadcasts a side (the province
+    table, typically) only once its measured size is under the session's
+    broadcast threshold.
     """
     # One pass over the change log builds the current rows of all four tables; the
     # four join sides read that persisted result instead of replaying the log again.
@@ -125,7 +127,7 @@ def order_lines_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     provinces = _cols(cur.where(F.col("table_name") == F.lit("base_province")), "province",
                       province_name="name:text")
     return (lines.join(orders, "order_id", "left").join(skus, "sku_id", "left")
-            .join(F.broadcast(provinces), "province_id", "left")
+            .join(provinces, "province_id", "left")
             .select("detail_id", "order_id", "sku_id", "sku_num", "order_price", "user_id",
                     "province_id", "order_status", "sku_name", "category3_id", "province_name"))
 
