@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.functions import json as J
 from riverbed.operators import changes as c
+from riverbed.operators.ranking import rank_within
 from riverbed.sources.tables import read_for_parsing
 
 ENVELOPE_COLUMNS = ("seq", "database", "table_name", "type", "commit_ms", "before", "after")
@@ -73,15 +74,23 @@ def latest_row_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity intervals of each user row version (slowly changing dimension, type 2)."""
+    """Validity intervals of each user row version (slowly changing dimension, type 2).
+
+    Changes are numbered per id in seq order by ``rank_within``, and each one
+    finds the next change of its id by an equi-join on (id, number + 1).  No
+    window is partitioned by id, so an id changed very often is spread over
+    many tasks.
+    """
     env = (c.envelopes(_records(spark, tables_dir), "shop")
-           .where((F.col("table_name") == F.lit("user_info")) & F.col("row_id").isNotNull()))
-    by_id = Window.partitionBy("row_id").orderBy("seq")
-    versions = (env.withColumn("valid_to_ms", F.lead("commit_ms").over(by_id))
-                .where(F.col("type").isin("insert", "read", "update")))
+           .where((F.col("table_name") == F.lit("user_info")) & F.col("row_id").isNotNull())
+           .select("row_id", "seq", "type", "commit_ms", "after_v"))
+    changes = rank_within(env, ["row_id"], [F.col("seq")], "pos")
+    following = changes.select("row_id", (F.col("pos") - 1).alias("pos"), F.col("commit_ms").alias("valid_to_ms"))
+    starts = (changes.join(following, ["row_id", "pos"], "left")
+              .where(F.col("type").isin("insert", "read", "update")))
+    versions = rank_within(starts, ["row_id"], [F.col("seq")], "version")
     return versions.select(
-        F.col("row_id").alias("id"),
-        F.row_number().over(by_id).cast("int").alias("version"),
+        F.col("row_id").alias("id"), "version",
         J.scalar_text(J.member(F.col("after_v"), "$.user_level")).alias("user_level"),
         J.scalar_text(J.member(F.col("after_v"), "$.name")).alias("name"),
         F.col("commit_ms").alias("valid_from_ms"), "valid_to_ms",
