@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.text import decode_utf8, space_tokens, text_lines
+from riverbed.sources.console import write_delimited
 
 
 def lines_of(files: DataFrame) -> DataFrame:
@@ -54,6 +55,4 @@ def with_global_index(df: DataFrame, order_cols, index_col: str = "line_no") ->
 
 def write_sorted_counts(counts: DataFrame, path: str) -> None:
     """Write ``word<TAB>count`` lines sorted by word in UTF-8 byte order; the folder must not exist."""
-    (counts.orderBy("word")
-     .select(F.concat(F.col("word"), F.lit("\t"), F.col("count").cast("string")).alias("value"))
-     .write.mode("errorifexists").text(path))
+    write_delimited(counts, path, ["word", "count"], "\t", order_by=["word"])
