@@ -11,7 +11,7 @@ That system is solved by block Jacobi.  Nodes are hashed into blocks of at most
 about ``block_nodes`` nodes.  Each round, the flow along links that cross blocks
 is summed per target node (a join and a partial-then-final aggregation), and
 every block then solves its own links exactly, one block per ``applyInPandas``
-group.  A graph that fits one block converges in two rounds; a larger one
+group.  A graph that fits one block is solved in one round; a larger one
 converges at least as fast as power iteration.  No task holds more than one
 bounded block, only scalars reach the driver, and the values are checkpointed
 in the shared checkpoint folder every few rounds.
@@ -92,6 +92,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_ro
                     .select(F.lit(None).cast(node_type).alias("src"), "dst", "share", block("dst").alias("blk")))
         nxt = (inside.unionByName(arriving).groupBy("blk")
                .applyInPandas(solve, f"node {node_type}, x double")).cache()
+        if blocks == 1:
+            # No link crosses blocks, so the one block's solve is already the fixed point.
+            x = nxt.checkpoint()
+            held.append(nxt)
+            break
         # This job fills the cache of the new values and measures how far they moved.
         stats = (nxt.join(x.withColumnRenamed("x", "old"), "node")
                  .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("moved"), F.sum("x").alias("mass"))
