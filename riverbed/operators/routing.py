@@ -24,19 +24,23 @@ RULE_FIELDS = ("source_table", "operate_type", "sink_type", "sink_table",
 VALID_TABLE = r"^[A-Za-z_][A-Za-z0-9_]*$"
 
 
-def _field(image: Column, name: str) -> Column:
-    """A rule field by name, ignoring case and underscores; text, trimmed."""
-    want = name.replace("_", "").lower()
-    entries = F.filter(F.map_entries(J.object_map(image)),
-                       lambda e: F.lower(F.regexp_replace(e["key"], "_", "")) == F.lit(want))
-    value = F.try_element_at(entries, F.lit(1))["value"]
-    return F.trim(J.scalar_text(value))
+def _field(names: Column, values: Column, name: str) -> Column:
+    """A rule field by name among normalised member names (first match); text, trimmed."""
+    at = F.array_position(names, F.lit(name.replace("_", "").lower()))
+    return F.trim(J.scalar_text(F.when(at > 0, F.element_at(values, at.cast("int")))))
 
 
 def rule_image(image: Column) -> Column:
-    """The seven fields of a rule image as a struct (NULL image gives NULL)."""
+    """The seven fields of a rule image as a struct (NULL image gives NULL).
+
+    Member names are normalised once per image (lower case, no underscores);
+    ``map_keys`` and ``map_values`` list the members in the same order.
+    """
+    members = J.object_map(image)
+    names = F.transform(F.map_keys(members), lambda k: F.lower(F.regexp_replace(k, "_", "")))
+    values = F.map_values(members)
     return F.when(~J.is_null_or_absent(image),
-                  F.struct(*[_field(image, f).alias(f) for f in RULE_FIELDS]))
+                  F.struct(*[_field(names, values, f).alias(f) for f in RULE_FIELDS]))
 
 
 def rule_records(env: DataFrame) -> DataFrame:
