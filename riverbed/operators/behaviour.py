@@ -86,13 +86,25 @@ def first_claims(clean_lines: DataFrame) -> DataFrame:
             .select("seq", F.lit(True).alias("kept")))
 
 
+def mark_first_claims(lines: DataFrame, clean_lines: DataFrame) -> DataFrame:
+    """Add ``kept`` (true on each device's first claim, else NULL) to parsed ``lines``.
+
+    Only claim lines can change, so only they are joined to the first-claim
+    seqs, on ``seq`` (unique and evenly spread), never on the skewed device
+    id.  All other lines keep their partitions: the bulk of the log is not
+    shuffled for the correction.
+    """
+    claims = lines.where(F.col("claim")).join(first_claims(clean_lines), "seq", "left")
+    others = lines.where(~F.col("claim")).withColumn("kept", F.lit(None).cast("boolean"))
+    return claims.unionByName(others)
+
+
 def correct_new_visitor(clean_lines: DataFrame) -> DataFrame:
     """Add ``is_new``: the first claim per device keeps "1", later claims become "0".
 
-    Other values pass through unchanged and are not claims.  The result joins
-    back on ``seq`` (unique and evenly spread), never on the skewed device id.
+    Other values pass through unchanged and are not claims.
     """
-    marked = clean_lines.join(first_claims(clean_lines), "seq", "left")
+    marked = mark_first_claims(clean_lines, clean_lines)
     is_new = (F.when(F.col("claim") & F.col("kept").isNotNull(), F.lit("1"))
               .when(F.col("claim"), F.lit("0"))
               .otherwise(F.col("is_new_in")))
@@ -137,7 +149,7 @@ def split(lines: DataFrame, with_records: bool = True) -> DataFrame:
     a writer can ``partitionBy("stream")``.
     """
     parsed = parse_lines(lines)
-    marked = parsed.join(first_claims(clean(parsed)), "seq", "left")
+    marked = mark_first_claims(parsed, clean(parsed))
     is_new = F.when(F.col("claim") & F.col("kept").isNotNull(), F.lit("1")) \
         .when(F.col("claim"), F.lit("0")).otherwise(F.col("is_new_in"))
     return outputs(marked.withColumn("is_new", F.when(F.col("reason").isNull(), is_new)), with_records)
