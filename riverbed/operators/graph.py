@@ -82,8 +82,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_ro
     inside = (links.where(F.col("sblk") == F.col("blk")).drop("sblk")
               .unionByName(self_links).cache())
     crossing = links.where(F.col("sblk") != F.col("blk")).drop("sblk", "blk").cache()
-    x = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
-    nodes.unpersist()
+    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    if blocks > 1:
+        x = x.checkpoint()
     solve = _block_solver(damping, n)
     held = []
     for i in range(max_rounds):
@@ -113,6 +114,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_ro
         if converged:
             break
     total = x.agg(F.sum("x")).first()[0]
-    for df in (inside, crossing, *held):
+    for df in (nodes, inside, crossing, *held):
         df.unpersist()
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
