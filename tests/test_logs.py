@@ -154,3 +154,16 @@ def test_odd_tables_match(spark):
         pytest.skip("no odd tables")
     for _, fn, sql in CASES:
         assert_same(fn(spark, odd), odd, sql)
+
+
+def test_dirty_claim_does_not_count(spark, tmp_tables):
+    # A quarantined line that claims is_new = "1" must not use up the device's first claim.
+    vals = ['{"common":{"mid":"z","is_new":"1"},"displays":5}',
+            '{"common":{"mid":"z","is_new":"1"}}',
+            '{"common":{"mid":"z","is_new":"1"}}']
+    _lines_table(spark, tmp_tables, vals)
+    got = {(r.stream, r.seq): (r.is_new, r.reason)
+           for r in logs.refine_behaviour_log(spark, tmp_tables).collect()}
+    assert got == {("dirty", 1): (None, "bad_displays"), ("page", 2): ("1", None), ("page", 3): ("0", None)}
+    flags = [r.is_new for r in logs.new_visitor_flags(spark, tmp_tables).orderBy("seq").collect()]
+    assert flags == ["1", "0"]
