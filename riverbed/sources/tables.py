@@ -21,13 +21,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a few-split input over the cluster before CPU-heavy row work (JSON parsing).
 
-    A large input already arrives in many splits and is returned untouched (no
-    shuffle).  An input with fewer scan partitions than the cluster's default
-    parallelism -- a small table in one file, one row group -- is
-    round-robin repartitioned, which moves little data and lets every core parse.
+    Only an input that would keep at most a quarter of the cores busy -- a small
+    table in one file, one row group -- is round-robin repartitioned; that moves
+    little data and lets every core parse.  Any larger input is returned
+    untouched: shuffling it whole would cost more than the parallelism it adds.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if df.rdd.getNumPartitions() * 4 <= target else df
 
 
 def read_for_parsing(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
