@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from riverbed.session import shared_path
 
 #: Text bytes that one call of a text function gets at most, unless a single text is longer.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -30,7 +30,7 @@ WINDOWS = 51
 #: Bits of the sieve that spares most keys a shuffle.  It has this size at any scale; wrongly kept keys only cost time.
 SIEVE_BITS = 1 << 26
 #: Text bytes that are indexed in one go, unless one key has more.
-INDEX_BYTES = 2_000_000
+INDEX_BYTES = 1_000_000
 
 _BYTE = _mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
