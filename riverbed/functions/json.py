@@ -30,11 +30,12 @@ def parse_leading(text: Column | str) -> Column:
 def parse_whole(text: Column | str) -> Column:
     """VARIANT of the text when the whole text is exactly one standard JSON value, else NULL.
 
-    The text is parsed inside ``[ ... ]``: anything after the first value makes
-    that array invalid or longer than one element.
+    The text is parsed as the first element of an array whose second one is the
+    text's hash.  Anything after the first value moves the hash or cuts it off.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]")))
-    return F.when(F.variant_get(wrapped, "$[1]", "variant").isNull(), F.variant_get(wrapped, "$[0]", "variant"))
+    mark = F.xxhash64(_c(text))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str = "doc") -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits; [0-9] never matches other scripts' digits.
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # ASCII digits only, no sign.
-PLAIN_DIGITS = r"^[0-9]+$"
+PLAIN_DIGITS = r"^[0-9]+\z"
 
 
 def int_from_text(col: Column | str, signed: bool = True) -> Column:
@@ -30,8 +30,8 @@ def unix_day(seconds: Column) -> Column:
 
 
 def unix_day_ms(millis: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(86400000)).cast("int"))
+    """UTC calendar date of epoch milliseconds; NULL when it is out of range."""
+    return F.date_from_unix_date(F.floor(millis / F.lit(86400000)).try_cast("int"))
 
 
 def timestamp_day(ts: Column) -> Column:

@@ -21,7 +21,7 @@ from riverbed.functions import json as J
 RULE_FIELDS = ("source_table", "operate_type", "sink_type", "sink_table",
                "sink_columns", "sink_pk", "sink_extend")
 # A dimension table name: a letter or underscore, then letters, digits or underscores.
-VALID_TABLE = r"^[A-Za-z_][A-Za-z0-9_]*$"
+VALID_TABLE = r"^[A-Za-z_][A-Za-z0-9_]*(?![\s\S])"
 
 
 def _field(names: Column, values: Column, name: str) -> Column:
@@ -95,27 +95,28 @@ def current_rules(records: DataFrame) -> DataFrame:
 
 
 def rule_intervals(records: DataFrame) -> DataFrame:
-    """Validity intervals of every rule version per key (open end = NULL)."""
+    """Validity intervals of every rule version per key (open end = NULL).
+
+    Records are replayed in ``seq`` order: of those committed by some time, the one
+    with the largest ``seq`` holds.  A version that a later record had overtaken
+    before it was committed gets an empty interval.
+    """
     ev = rule_events(records)
-    w = Window.partitionBy("source_table", "operate_type").orderBy("commit_ms", "seq", "step")
-    return (ev.withColumn("valid_to_ms", F.lead("commit_ms").over(w))
+    later = (Window.partitionBy("source_table", "operate_type").orderBy(F.desc("seq"), F.desc("step"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    return (ev.withColumn("valid_to_ms", F.min("commit_ms").over(later))
             .where(F.col("rule").isNotNull())
             .select("source_table", "operate_type", F.col("commit_ms").alias("valid_from_ms"),
                     "valid_to_ms", F.col("seq").alias("rule_version"), "rule"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``; otherwise leave it to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def match_rules(changes: DataFrame, intervals: DataFrame) -> DataFrame:
     """Attach to each change the rule in force for its table and type at its commit time.
 
     Changes without a rule keep NULL rule columns.  Each change lies in at
     most one interval of its key, so the join adds no rows.
     """
-    iv = broadcast_if_small(intervals)
+    iv = intervals
     cond = ((changes["table_name"] == iv["source_table"]) & (changes["type"] == iv["operate_type"])
             & (iv["valid_from_ms"] <= changes["commit_ms"])
             & (iv["valid_to_ms"].isNull() | (changes["commit_ms"] < iv["valid_to_ms"])))

@@ -133,7 +133,7 @@ def write_facts(routed_rows: DataFrame, topics_root: str, default_topic: str = D
 
 def read_topics(spark: SparkSession, topics_root: str) -> DataFrame:
     """Read every topic folder back: topic, key, value."""
-    return spark.read.parquet(topics_root)
+    return spark.read.schema("key bigint, value string, topic string").parquet(topics_root)
 
 
 def write_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

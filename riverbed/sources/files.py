@@ -31,16 +31,18 @@ def whole_files(files: DataFrame) -> DataFrame:
                         F.col("length").alias("bytes"))
 
 
-def write_archive(files: DataFrame, archive_root: str, num_files: int = 1) -> str:
+def write_archive(files: DataFrame, archive_root: str, num_files: int | None = None) -> str:
     """Pack files into a SequenceFile of (file name, content) ``Text`` records.
 
     Each call writes a complete new version below ``archive_root`` and only then
     publishes it (see ``sources.versions``), so a failed or interrupted run
-    leaves the previous archive in force.  Returns the version path.
+    leaves the previous archive in force.  Every task writes a part of its own;
+    ``num_files`` merges parts where fewer, larger ones are wanted.  Returns the version path.
     """
     spark = files.sparkSession
     version = versions.new_version_path(archive_root)
-    records = whole_files(files).select("path", "content").repartition(num_files)
+    records = whole_files(files).select("path", "content")
+    records = records.coalesce(num_files) if num_files else records
     (records.rdd.map(lambda r: (r[0], r[1] if r[1] is not None else ""))
      .saveAsSequenceFile(version))
     versions.publish(spark, archive_root, version)

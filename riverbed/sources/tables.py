@@ -18,18 +18,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a few-split input over the cluster before CPU-heavy row work (JSON parsing).
-
-    Only an input that would keep at most a quarter of the cores busy -- a small
-    table in one file, one row group -- is round-robin repartitioned; that moves
-    little data and lets every core parse.  Any larger input is returned
-    untouched: shuffling it whole would cost more than the parallelism it adds.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() * 4 <= target else df
-
-
 def read_for_parsing(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
-    """Read the named columns of a table whose rows are parsed next (see ``spread_for_cpu``)."""
-    return spread_for_cpu(read_table(spark, tables_dir, name).select(*columns))
+    """Read the named columns of a table whose rows are parsed next."""
+    return read_table(spark, tables_dir, name).select(*columns)

@@ -48,10 +48,10 @@ def new_visitor_flags(lines: DataFrame, out_dir: str, checkpoint: str,
     return _start(file_sink(rows, out_dir, checkpoint), trigger or {"processingTime": "10 seconds"})
 
 
-def unique_visitors(lines: DataFrame, out_dir: str, checkpoint: str, allowed_lateness: str = "4 days",
+def unique_visitors(lines: DataFrame, out_dir: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """First entry page view per device and day, each pair emitted once."""
-    return _start(file_sink(first_visits(lines, allowed_lateness), out_dir, checkpoint),
+    return _start(file_sink(first_visits(lines), out_dir, checkpoint),
                   trigger or {"processingTime": "10 seconds"})
 
 
@@ -63,15 +63,14 @@ def passthrough(lines: DataFrame, out_dir: str, checkpoint: str,
 
 
 def capture_changes(records: DataFrame, database: str, out_dir: str, checkpoint: str,
-                    dedupe_delay: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None) -> StreamingQuery:
     """Publish envelopes of one database, keyed by seq.
 
-    Redelivered copies share seq and capture time; they are dropped within an
-    event-time watermark on ``captured_at``, so de-duplication state stays
-    bounded by ``dedupe_delay`` of traffic.
+    Redelivered copies share seq and are dropped, however late they come.  No
+    watermark is used, as it would drop records captured late; the state therefore
+    keeps every seq seen, one number each, spread over the cluster.
     """
-    unique = (records.withWatermark("captured_at", dedupe_delay)
-              .dropDuplicatesWithinWatermark(["seq"]))
+    unique = records.dropDuplicates(["seq"])
     env = c.envelopes(unique, database, dedupe=False)
     record = F.to_json(F.struct(
         "database", F.col("table_name").alias("tableName"), "type",

@@ -59,33 +59,26 @@ FIRST_STATE = "emitted boolean"
 
 
 def first_visit(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-seq entry of a (device, day) once; forget the pair when the day has passed."""
-    if state.hasTimedOut:
-        state.remove()
-        return
+    """Emit the smallest-seq entry of a (device, day) once."""
     parts = [c for c in chunks]
     if state.exists:
         return
     batch = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
     row = batch.loc[[batch["seq"].idxmin()]]
     state.update((True,))
-    day_end_ms = (pd.Timestamp(row["day"].iloc[0]) + pd.Timedelta(days=1)).value // 1_000_000
-    state.setTimeoutTimestamp(int(day_end_ms))
     yield row[["mid", "day", "seq", "page_id"]]
 
 
-def first_visits(lines: DataFrame, allowed_lateness: str = "4 days") -> DataFrame:
+def first_visits(lines: DataFrame) -> DataFrame:
     """First entry page view per (device, UTC day), emitted once.
 
     Entries are clean page lines without ``page.last_page_id`` and with an
-    integer ``ts``.  State for a day is dropped once the event-time watermark
-    (max event time minus ``allowed_lateness``) passes the end of that day.
+    integer ``ts``.  One flag per pair is kept for good: a line may come late by any
+    time, and a wrong time far ahead must not close earlier days.
     """
     parsed = b.clean(b.parse_lines(lines))
     entries = (parsed.where(~F.col("is_start") & F.col("last_page_id").isNull() & F.col("ts_ms").isNotNull())
-               .select("mid", "seq", "page_id", F.timestamp_millis("ts_ms").alias("event_time"),
-                       unix_day_ms(F.col("ts_ms")).alias("day")))
-    return (entries.withWatermark("event_time", allowed_lateness)
-            .groupBy("mid", "day")
+               .select("mid", "seq", "page_id", unix_day_ms(F.col("ts_ms")).alias("day")))
+    return (entries.groupBy("mid", "day")
             .applyInPandasWithState(first_visit, FIRST_OUT, FIRST_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+                                    GroupStateTimeout.NoTimeout))
