@@ -153,7 +153,7 @@ def toxic_keys(labelled: DataFrame, text_col: str = "text", label_col: str = "to
     """Words (``=word``) and word beginnings that mark toxic documents, counted over all rows of ``labelled``.
 
     Near copies count once, or every rare word of a much copied toxic text would seem
-    toxic; texts that share their longest word are taken for copies.
+    toxic; texts that share their longest word and their last three are taken for copies.
     """
     words = F.array_distinct(F.transform(F.split(F.lower(text_col), r"\s+"),
                                          lambda w: F.regexp_replace(w, r"(?U)^\W+|\W+$", "")))
@@ -162,7 +162,8 @@ def toxic_keys(labelled: DataFrame, text_col: str = "text", label_col: str = "to
                                                    lambda w, n=n: F.substring(w, 1, n)) for n in BEGINNINGS]))
     toxic = F.col(label_col) == 1
     longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w)))
-    counted = (labelled.withColumn("longest", longest).dropDuplicates(["longest"])
+    last = F.substring_index(F.rtrim(F.col(text_col)), " ", -3)
+    counted = (labelled.withColumn("_longest", longest).withColumn("_last", last).dropDuplicates(["_longest", "_last"])
                .select(toxic.alias("toxic"), F.explode(keys).alias("key")).groupBy("key")
                .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")))
     marking = counted.where((F.col("in_toxic") >= LEAST_TOXIC) & (F.col("in_clean") <= MOST_CLEAN * F.col("in_toxic")))
