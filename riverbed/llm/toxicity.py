@@ -11,6 +11,7 @@ Fitting sees a bounded number of labelled rows; scoring is row by row and reads
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from dataclasses import dataclass, field
@@ -104,13 +105,13 @@ class _Evidence(dict):
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
-        self.model = model
+        self.bias, self.weights = model.bias, model.weights.tolist()  # plain numbers: words come one by one
 
     def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        score = self.model.bias + self.model.weights[_traits(word)].sum()
-        odds = self[word] = float(np.exp(np.clip(score, -20, 20)))
+        score = self.bias + sum(map(self.weights.__getitem__, _traits(word)))
+        odds = self[word] = math.exp(min(max(score, -20.0), 20.0))
         return odds
 
 
