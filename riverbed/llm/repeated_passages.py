@@ -8,6 +8,9 @@ at the edges of repeated passages, go into an index: a Burrows-Wheeler transform
 compressed to runs.  Where runs meet, sampled neighbours give the longest match; streamed
 along the text, it loses one byte per step until the next sample.
 
+A key that stands in very many different surroundings would fill one index; the windows
+of its pieces are counted by their digests instead, which gives the same spans.
+
 Keys spread the pieces over the cluster.  No step holds all texts, all copies of a text or
 all places of a passage in one task.
 """
@@ -31,6 +34,8 @@ WINDOWS = 51
 SIEVE_BITS = 1 << 26
 #: Text bytes that are indexed in one go, unless one key has more.
 INDEX_BYTES = 1_000_000
+#: Different pieces of one key that are indexed together; keys with more are compared window by window.
+INDEX_PIECES = 1000
 
 _BYTE = _mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
@@ -51,13 +56,18 @@ def _best(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return choose(values[:size - width], values[width - size:]) if width > size else values
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and factors: the digest of bytes a to b is ``_mix((total[b] - total[a]) * ahead[a])``."""
+    total = np.cumsum(_BYTE[data] * _powers(_BACK, len(data)), dtype=np.uint64)
+    return np.concatenate([np.zeros(1, np.uint64), total]), _powers(_BASE, len(data) + 1)
+
+
 def pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut texts laid end to end into pieces: text number, first byte in it, windows, key and print of the whole piece."""
     n = len(data)
     if n < LENGTH:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    ahead = _powers(_BASE, n + 1)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * _powers(_BACK, n), dtype=np.uint64)])
+    total, ahead = _sums(data)
     cores = _mix((total[CORE:] - total[:-CORE]) * ahead[:n - CORE + 1])
     reach = LENGTH - CORE + 1
     least = _best(np.minimum, cores, reach)
@@ -208,29 +218,50 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     sieve = spark.sparkContext.broadcast(_sieve(keys))
     rows = saved(_piece_rows(texts, sieve), "pieces")
     kinds = saved(rows.groupBy("key", "print").agg(F.count("*").alias("copies"), F.min(F.struct("id", "first")).alias("one")), "piece-kinds")
-    mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1").select("key")
+    mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
     again = kinds.where("copies > 1").select("key", "print")
     whole = rows.join(again, ["key", "print"]).select("id", "first", (F.col("first") + F.col("windows") + LENGTH - 1).alias("last"))
-    # One piece of each kind stands for its copies in the index.
-    wanted = (kinds.join(mixed, "key").select("one.id", F.struct("one.first", "key").alias("at"))
-              .groupBy("id").agg(F.collect_list("at").alias("wanted")))
+    # One piece of each kind stands for its copies.
+    wanted = kinds.join(mixed, "key").select("one.id", F.col("kinds") > INDEX_PIECES, F.struct("one.first", "key").alias("at")).toDF("id", "common", "at")
 
-    def cut(batches):
-        names = ["key", "id", "first", "windows", "text"]
-        for batch in batches:
-            for part in slices(batch, "body"):
-                data, ends = text_bytes(part.column("body"))
-                text, first, windows, key, _ = pieces(data, ends)
-                want = {(t, w["first"], w["key"]) for t, ws in enumerate(part.column("wanted").to_pylist()) for w in ws}
-                keep = [k for k, x in enumerate(zip(text.tolist(), first.tolist(), key.view(np.int64).tolist())) if x in want]
-                begin = ends[text[keep]] + first[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[keep].view(np.int64)), part.column("id").take(pa.array(text[keep])), pa.array(first[keep]),
-                     pa.array(windows[keep], pa.int32()),
-                     pa.array([data[b:b + w + LENGTH - 1].tobytes() for b, w in zip(begin, windows[keep])], pa.binary())], names=names)
+    def chosen(common: bool) -> DataFrame:
+        return texts.join(wanted.where(F.col("common") == common).groupBy("id").agg(F.collect_list("at").alias("wanted")), "id")
+
+    contexts = chosen(False).mapInArrow(_contexts, "key long, id long, first long, windows int, text binary")
+    windows = saved(chosen(True).mapInArrow(_window_digests, "digest long, id long, first long"), "common-windows")
+    shared = windows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    single = windows.join(shared, "digest").select("id", "first", (F.col("first") + LENGTH).alias("last"))
+    return whole.union(_indexed(contexts.repartition("key").sortWithinPartitions("key"))).union(single)
 
-    contexts = texts.join(wanted, "id").mapInArrow(cut, "key long, id long, first long, windows int, text binary")
-    return whole.union(_indexed(contexts.repartition("key").sortWithinPartitions("key")))
+
+def _wanted_pieces(batches):
+    """The wanted pieces of texts (id, body, wanted): ids, the texts' bytes, where each piece begins there and in its text, windows, keys."""
+    for batch in batches:
+        for part in slices(batch, "body"):
+            data, ends = text_bytes(part.column("body"))
+            text, first, windows, key, _ = pieces(data, ends)
+            want = {(t, w["first"], w["key"]) for t, ws in enumerate(part.column("wanted").to_pylist()) for w in ws}
+            keep = [k for k, x in enumerate(zip(text.tolist(), first.tolist(), key.view(np.int64).tolist())) if x in want]
+            yield (part.column("id").take(pa.array(text[keep])), data, ends[text[keep]] + first[keep], first[keep],
+                   windows[keep], key[keep].view(np.int64))
+
+
+def _contexts(batches):
+    for ids, data, begin, first, windows, key in _wanted_pieces(batches):
+        text = [data[b:b + w + LENGTH - 1].tobytes() for b, w in zip(begin, windows)]
+        yield pa.RecordBatch.from_arrays([pa.array(key), ids, pa.array(first), pa.array(windows, pa.int32()), pa.array(text, pa.binary())],
+                                         names=["key", "id", "first", "windows", "text"])
+
+
+def _window_digests(batches):
+    for ids, data, begin, first, windows, _ in _wanted_pieces(batches):
+        total, ahead = _sums(data)
+        owner = np.repeat(np.arange(len(windows)), windows)
+        nth = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+        at = begin[owner] + nth
+        digest = _mix((total[at + LENGTH] - total[at]) * ahead[at])
+        yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), ids.take(pa.array(owner)), pa.array(first[owner] + nth)],
+                                         names=["digest", "id", "first"])
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", bytes_col: str = "kept_bytes",

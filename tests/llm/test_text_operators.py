@@ -81,7 +81,9 @@ def test_near_duplicates_follow_chains(spark):
     assert {r.component_id for r in found} == {0}
 
 
-def test_repeats_equal_a_count_of_all_windows(docs, rows):
+@pytest.mark.parametrize("index_pieces", [repeated_passages.INDEX_PIECES, 1])  # with 1, every key counts as a very common one
+def test_repeats_equal_a_count_of_all_windows(docs, rows, monkeypatch, index_pieces):
+    monkeypatch.setattr(repeated_passages, "INDEX_PIECES", index_pieces)
     data = {i: (t or "").encode() for i, t in rows}
     seen = Counter(b[i:i + 200] for b in data.values() for i in range(len(b) - 199))
     found = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}
