@@ -36,6 +36,8 @@ SIEVE_BITS = 1 << 26
 INDEX_BYTES = 1_000_000
 #: Different pieces of one key that are indexed together; keys with more are compared window by window.
 INDEX_PIECES = 1000
+#: Text bytes that are cut into pieces in one go, unless a single text is longer: what numpy makes of them fits a core's cache.
+CUT_BYTES = 100_000
 
 _BYTE = _mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
@@ -77,10 +79,14 @@ def pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     window = np.flatnonzero(np.cumsum(change)[:len(least)] > 0)  # those that do not cross into the next text
     # Where each window's least core stands (the first one, if text repeats itself).
     around = np.zeros(reach - 1, np.uint64)
-    chosen = np.flatnonzero(_best(np.maximum, np.concatenate([around, least, around]), reach) == cores)
-    at = np.searchsorted(chosen, window)
-    while len(wrong := np.flatnonzero(cores[chosen[at]] != least[window])):
+    lowest = _best(np.maximum, np.concatenate([around, least, around]), reach) == cores
+    chosen = np.flatnonzero(lowest)
+    at = (np.cumsum(lowest) - lowest)[window]  # how many of them stand before the window
+    sought, values = least[window], cores[chosen]
+    wrong = np.flatnonzero(values[at] != sought)
+    while len(wrong):
         at[wrong] += 1
+        wrong = wrong[values[at[wrong]] != sought[wrong]]
     core = chosen[at]
     part = (core - window) // WINDOWS
     fresh = np.append(True, (np.diff(window) > 1) | (np.diff(core) > 0) | (np.diff(part) != 0))
@@ -107,7 +113,7 @@ def _piece_rows(texts: DataFrame, sieve=None) -> DataFrame:
     def cut(batches):
         bits = sieve.value if sieve is not None else None
         for batch in batches:
-            for part in slices(batch, "body"):
+            for part in slices(batch, "body", CUT_BYTES):
                 text, first, windows, key, print_ = pieces(*text_bytes(part.column("body")))
                 if bits is not None:
                     at = key & np.uint64(SIEVE_BITS - 1)
@@ -237,7 +243,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 def _wanted_pieces(batches):
     """The wanted pieces of texts (id, body, wanted): ids, the texts' bytes, where each piece begins there and in its text, windows, keys."""
     for batch in batches:
-        for part in slices(batch, "body"):
+        for part in slices(batch, "body", CUT_BYTES):
             data, ends = text_bytes(part.column("body"))
             text, first, windows, key, _ = pieces(data, ends)
             want = {(t, w["first"], w["key"]) for t, ws in enumerate(part.column("wanted").to_pylist()) for w in ws}
