@@ -82,9 +82,7 @@ def text_of(m: Column) -> Column:
 
 def integer_of(m: Column) -> Column:
     """A JSON integer member (no fraction, no exponent) that fits a bigint, else NULL."""
-    s = F.schema_of_variant(m)
-    integral = (s == F.lit("BIGINT")) | s.rlike("^DECIMAL\\([0-9]+,0\\)$")
-    return F.when(integral, F.try_variant_get(m, "$", "bigint"))
+    return F.when(F.schema_of_variant(m) == F.lit("BIGINT"), F.try_variant_get(m, "$", "bigint"))
 
 
 def number_of(m: Column) -> Column:

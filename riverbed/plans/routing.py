@@ -21,6 +21,7 @@ from riverbed.sources.tables import read_for_parsing, read_table
 
 RULE_DATABASE, RULE_TABLE = "realtime_config", "table_process"
 DEFAULT_TOPIC = "dwd_default"
+DIMENSION_STATE = "pk string, row string, last_seq bigint, sink_table string"
 
 
 def _rule_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,12 +139,9 @@ def read_topics(spark: SparkSession, topics_root: str) -> DataFrame:
 
 def write_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write facts and unrouted changes (default topic) by topic, and read back (seq, topic)."""
-    r = _routed(spark, tables_dir)
-    facts = r.where(F.col("output") == "fact").select("seq", F.col("sink_table").alias("topic"), "row")
-    other = r.where(F.col("output") == "unrouted").select("seq", F.lit(None).cast("string").alias("topic"),
-                                                          "row")
+    rows = _routed(spark, tables_dir).where(F.col("output").isin("fact", "unrouted"))
     root = shared_path(spark, "topics")
-    write_facts(facts.unionByName(other), root)
+    write_facts(rows.select("seq", F.when(F.col("output") == "fact", F.col("sink_table")).alias("topic"), "row"), root)
     back = read_topics(spark, root)
     return back.select(F.col("key").alias("seq"), "topic")
 
@@ -193,7 +191,22 @@ def write_dimension_state(state: DataFrame, dims_root: str) -> str:
 
 
 def read_dimension_state(spark: SparkSession, dims_root: str) -> DataFrame:
-    return spark.read.parquet(versions.current(spark, dims_root))
+    """The published rows of all dimension tables; the schema is stated, as a state can be empty."""
+    return spark.read.schema(DIMENSION_STATE).parquet(versions.current(spark, dims_root))
+
+
+def upsert_dimensions(dimension_changes: DataFrame, dims_root: str) -> str:
+    """Merge changes (seq, sink_table, pk, row) into the published state; the largest seq of a key wins.
+
+    Merging the same changes again gives the same state.
+    """
+    spark = dimension_changes.sparkSession
+    changes = dimension_changes.select("seq", "sink_table", "pk", "row")
+    try:
+        changes = changes.unionByName(read_dimension_state(spark, dims_root).withColumnRenamed("last_seq", "seq"))
+    except FileNotFoundError:  # nothing published yet
+        pass
+    return write_dimension_state(latest_dimension_rows(changes), dims_root)
 
 
 def route_database(spark: SparkSession, changes: DataFrame, rule_records: DataFrame,
@@ -202,7 +215,7 @@ def route_database(spark: SparkSession, changes: DataFrame, rule_records: DataFr
 
     Returns the routed rows (one per change).  Outputs under ``out_root``:
     ``facts/topic=<sink_table>``, ``dimensions`` (versioned, latest seq per
-    key) and ``unrouted``.
+    key over all runs) and ``unrouted``.
     """
     r = routed(changes, rule_records).cache()
     write_facts(r.where(F.col("output") == "fact").select("seq", F.col("sink_table").alias("topic"), "row"),
@@ -211,6 +224,5 @@ def route_database(spark: SparkSession, changes: DataFrame, rule_records: DataFr
         .write.mode("append").parquet(f"{out_root}/unrouted")
     ensure_dimension_tables(spark, rt.dimension_schemas(rt.parsed_rules(rule_records)),
                             f"{out_root}/dimension_tables")
-    write_dimension_state(latest_dimension_rows(r.where(F.col("output") == "dimension")),
-                          f"{out_root}/dimensions")
+    upsert_dimensions(r.where(F.col("output") == "dimension"), f"{out_root}/dimensions")
     return r.select("seq", "output", "sink_table", "row")

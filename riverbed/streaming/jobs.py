@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riverbed.operators import behaviour as b
 from riverbed.operators import changes as c
 from riverbed.operators import gifts as g
+from riverbed.plans.ingest import ingest
 from riverbed.sources.topics import file_sink
 from riverbed.sources.versions import current, new_version_path, publish
 from riverbed.streaming.visitors import corrected_lines, first_visits
@@ -62,6 +63,12 @@ def passthrough(lines: DataFrame, out_dir: str, checkpoint: str,
     return _start(file_sink(records, out_dir, checkpoint), trigger or {"processingTime": "10 seconds"})
 
 
+def ingest_events(events: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Collector intake: events with a JSON body, all their headers and the event-time header stamped."""
+    kept = ingest(events).select("event_id", "body", "headers", "timestamp_header", "header_count")
+    return _start(file_sink(kept, out_dir, checkpoint), trigger or {"processingTime": "10 seconds"})
+
+
 def capture_changes(records: DataFrame, database: str, out_dir: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Publish envelopes of one database, keyed by seq.

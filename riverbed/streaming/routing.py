@@ -9,7 +9,8 @@ Replay safety: a micro-batch first publishes the merged dimension state (a
 new version; merging the same batch again gives the same state), then writes
 all its routed rows in one write job into an attempt folder.  A batch whose
 attempt folder holds ``_SUCCESS`` is skipped on replay, and readers only read
-committed attempts, so every routed row is delivered once.
+committed attempts.  Records that an earlier micro-batch routed are left out when they
+are delivered again, so every routed row is delivered once.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.operators import changes as c
 from riverbed.operators import routing as rt
-from riverbed.plans.routing import ensure_dimension_tables, latest_dimension_rows
-from riverbed.sources import versions
+from riverbed.plans.routing import ensure_dimension_tables, read_dimension_state, upsert_dimensions
 from riverbed.sources.topics import file_sink
 
 
+ROUTED = ("seq bigint, reason string, table_name string, type string, sink_table string, pk string, row string, "
+          "output string")
+
+
 def store_rules(rule_records: DataFrame, rules_dir: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Copy rule-table change records (seq, topic, value) into the rule store."""
@@ -57,27 +61,26 @@ class RouteBatch:
         if _committed(spark, self.out_root, batch_id):
             return
         rules = rt.rule_records(c.envelopes(spark.read.parquet(self.rules_dir)))
-        changes = c.drop_deletes(c.envelopes(batch, self.database))
+        changes = c.drop_deletes(c.envelopes(self._new(batch), self.database))
         routed = rt.route(rt.match_rules(changes, rt.rule_intervals(rules))).select(
             "seq", "output", "reason", "table_name", "type", "sink_table", "pk", "row").cache()
         ensure_dimension_tables(spark, rt.dimension_schemas(rt.parsed_rules(rules)),
                                 f"{self.out_root}/dimension_tables")
-        dims = routed.where(F.col("output") == "dimension").select("seq", "sink_table", "pk", "row")
-        dims_root = f"{self.out_root}/dimensions"
-        try:
-            previous = spark.read.parquet(versions.current(spark, dims_root)).select(
-                F.col("last_seq").alias("seq"), "sink_table", "pk", "row")
-            dims = previous.unionByName(dims)
-        except FileNotFoundError:
-            pass
-        version = versions.new_version_path(dims_root)
-        latest_dimension_rows(dims).write.partitionBy("sink_table").parquet(version)
-        versions.publish(spark, dims_root, version)
+        upsert_dimensions(routed.where(F.col("output") == "dimension"), f"{self.out_root}/dimensions")
         attempt = f"{self.out_root}/batches/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         routed.write.partitionBy("output").parquet(attempt)
         routed.unpersist()
 
 
+    def _new(self, batch: DataFrame) -> DataFrame:
+        """The batch without records that an earlier one routed; only routed rows of its seq range are read."""
+        routed = read_routed(batch.sparkSession, self.out_root)
+        if routed is None:
+            return batch
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        return batch.join(routed.where(F.col("seq").between(low, high)).select("seq"), "seq", "left_anti")
+
+
 def route_changes(changes: DataFrame, rules_dir: str, out_root: str, checkpoint: str,
                   database: str = "shop", trigger: dict | None = None) -> StreamingQuery:
     """Route a stream of change records with the rules in the rule store."""
@@ -86,20 +89,22 @@ def route_changes(changes: DataFrame, rules_dir: str, out_root: str, checkpoint:
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
-def read_routed(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every routed row of committed micro-batches: seq, output, reason, sink_table, pk, row."""
+def read_routed(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """Every routed row of committed micro-batches, or None before the first one."""
     jvm = spark.sparkContext._jvm
     Path = jvm.org.apache.hadoop.fs.Path
     base = Path(f"{out_root.rstrip('/')}/batches")
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
     done = {}
     for st in fs.listStatus(base):
         name = st.getPath().getName()
         if name.startswith("batch=") and fs.exists(Path(st.getPath(), "_SUCCESS")):
             done.setdefault(name.split("-")[0], st.getPath().toString())
     paths = sorted(done.values())
-    return spark.read.option("basePath", base.toString()).parquet(*paths).drop("batch") if paths else None
+    return spark.read.schema(ROUTED).option("basePath", base.toString()).parquet(*paths).drop("batch") if paths else None
 
 
 def read_dimensions(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(versions.current(spark, f"{out_root.rstrip('/')}/dimensions"))
+    return read_dimension_state(spark, f"{out_root.rstrip('/')}/dimensions")
