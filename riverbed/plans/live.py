@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions.numbers import int_from_text, unix_day
@@ -239,6 +241,24 @@ def quarantine_bad_gold(gifts: DataFrame, path: str) -> None:
     g.invalid_gold_lines(gifts).write.mode("errorifexists").parquet(path)
 
 
+def area_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area texts that differ from a known area only by case or spaces, with the gold they take from its board.
+
+    A known area is a text in use without spaces and without letters a-z.
+    """
+    totals = g.session_totals(_gifts(spark, tables_dir)).select("vid", "gold")
+    lines = _sessions(spark, tables_dir).where(F.col("area").isNotNull()).select("vid", "uid", "area")
+    areas = (lines.join(totals, "vid", "left").groupBy("area")
+             .agg(F.count(F.lit(1)).alias("sessions"), F.countDistinct("uid").alias("hosts"),
+                  F.coalesce(F.sum("gold"), F.lit(0)).alias("gold"))
+             .withColumn("known_area", F.translate("area", ascii_lowercase + " ", ascii_uppercase)))
+    spellings = Window.partitionBy("known_area")
+    exact = (F.col("area") == F.col("known_area")) & (F.col("area") != "")
+    return (areas.withColumns({"area_gold": F.sum("gold").over(spellings), "known": F.max(exact).over(spellings)})
+            .where(F.col("known") & ~exact)
+            .select(F.col("area").alias("written_area"), "known_area", "sessions", "hosts", "gold", "area_gold"))
+
+
 def approx_gold_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th percentile of gift gold per area.
 

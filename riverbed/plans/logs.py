@@ -7,7 +7,7 @@ display outputs.  The reports below read the same parsed lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riverbed.functions import json as J
@@ -109,6 +109,24 @@ def daily_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(~F.col("is_start")).alias("page_events")))
 
 
+def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the devices first seen on a day are active again each number of days later.
+
+    A device's days are gathered once, at most one entry a calendar day.  Lines
+    without a valid day are left out.
+    """
+    c = b.clean(_parsed(spark, tables_dir))
+    devices = (c.select("mid", b.event_day(c).alias("day")).where("day IS NOT NULL").groupBy("mid")
+               .agg(F.min("day").alias("cohort_day"), F.collect_set("day").alias("days")))
+    active = (devices.select("cohort_day", F.explode("days").alias("day"))
+              .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("active_devices")))
+    first = F.max(F.when(F.col("days_after") == 0, F.col("active_devices"))).over(Window.partitionBy("cohort_day"))
+    return (active.withColumn("cohort_devices", first)
+            .select("cohort_day", "days_after", "cohort_devices", "active_devices",
+                    (F.col("active_devices") / F.col("cohort_devices")).alias("retention")))
+
+
 def daily_new_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices counted as new per day after correction, and the day's original claims."""
     f = _flags(spark, tables_dir)
