@@ -8,7 +8,6 @@ counters, and gold is an integer written as text.
 from __future__ import annotations
 
 from collections.abc import Sequence
-
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession, Window
