@@ -25,10 +25,22 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
             .withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns))
 
 
+def with_row_ids(docs: DataFrame, name: str) -> DataFrame:
+    """Add ``_row``, a number of its own for each row: ``doc_id`` where that is unique, else the place in its order.
+
+    Ids repeat when a file is ingested twice or a page is crawled again.  The places are
+    saved, as they could differ each time they are worked out.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    return saved(docs.sort(F.asc_nulls_last("doc_id")).withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles overlap by 80 % or more."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group whose five-word shingles overlap by 80 % or more, also where rows share an id."""
+    rows = with_row_ids(docs, "near-copy-rows")
+    groups = near_duplicates.near_duplicates(rows, id_col="_row")
+    return rows.join(groups.where("NOT kept").select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A cut through a character of several bytes leaves a replacement mark, which goes as well.
     """
-    left = repeated_passages.remove_repeats(docs)
+    left = repeated_passages.remove_repeats(with_row_ids(docs, "passage-rows"), id_col="_row")
     cut = F.size("removed") > 0
     text = F.when(cut, F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit(""))).otherwise(F.col("text"))
     return (left.withColumn("text", text).where(~cut | (F.trim("text") != ""))
