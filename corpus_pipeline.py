@@ -17,12 +17,13 @@ from riverbed.sources.tables import read_table
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a single letter, for which no language can be told.
 
-    Where ``lang`` is null, the network's answer is filled in; given values stay.
+    Where ``lang`` is null, the network's answer is filled in; given values stay.  If no
+    document has a language to learn from, ``lang`` stays null.
     """
     model = language.fit_documents(docs.select("doc_id", "text", "lang"))
-    found = language.identify(docs, model, language_col="_language", score_col="_score")
-    return (found.where(F.col("_language") != language.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns))
+    found = language.identify(docs.where(language.has_letters("text")), model, language_col="_language", score_col="_score")
+    told = F.nullif(F.col("_language"), F.lit(language.UNDETERMINED))
+    return found.withColumn("lang", F.coalesce("lang", told)).select(*docs.columns)
 
 
 def with_row_ids(docs: DataFrame, name: str) -> DataFrame:

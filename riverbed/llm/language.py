@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,10 +181,15 @@ def training_windows(texts: list[str | None], languages: list[str], each: int =
     return np.array(rows, np.uint8).reshape(-1, WINDOW), names
 
 
+def has_letters(text_col: str) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def fit_documents(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
                   rows: int = FIT_ROWS) -> LanguageModel:
     """Train on about ``rows`` labelled documents at most.  Only windows of their texts reach the driver."""
-    known = labelled.where(F.col(language_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    known = labelled.where(F.col(language_col).isNotNull() & has_letters(text_col))
     size, piece = F.length(text_col), 2 * WINDOW
     places = F.array(*[(F.greatest(size - piece, F.lit(0)) * k / (FIT_WINDOWS - 1)).cast("int") + 1 for k in range(FIT_WINDOWS)])
     pieces = (bounded_sample(known, id_col, rows)
@@ -197,7 +202,8 @@ def identify(df: DataFrame, model: LanguageModel, text_col: str = "text", langua
              score_col: str = "score") -> DataFrame:
     """Add the likeliest language of each whole text and its chance, from 0 to 1.
 
-    A text that is null, empty or without any letter gets ``und`` with score 0.
+    A text that is null, empty or without any letter gets ``und`` with score 0, and so
+    does every text if the model knows no language.
     Columns that have the name of a new one are replaced.
     """
     def start():
@@ -211,7 +217,7 @@ def identify(df: DataFrame, model: LanguageModel, text_col: str = "text", langua
 
     found = with_text_columns(df, text_col, [T.StructField(language_col, T.StringType()),
                                              T.StructField(score_col, T.DoubleType())], start)
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letters(text_col)
     return found.withColumns({language_col: F.when(lettered, F.col(language_col)).otherwise(UNDETERMINED),
                               score_col: F.when(lettered, F.col(score_col)).otherwise(0.0)})
 

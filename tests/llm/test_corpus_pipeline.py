@@ -14,3 +14,8 @@ def test_one_of_repeated_rows_stays_whole(spark):
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
     left = corpus_pipeline.cut_repeated_passages(spark, left, "").collect()
     assert sorted((r.doc_id or 0, r.text.removesuffix(" more")) for r in left) == sorted({(i or 0, t.removesuffix(" more")) for i, t in texts})
+
+
+def test_documents_without_any_known_language_stay(spark):
+    docs = spark.createDataFrame([(1, prose(36), None, 1), (2, "12 34", None, 5), (3, None, None, None)], SCHEMA)
+    assert [(r.doc_id, r.lang) for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()] == [(1, None)]
