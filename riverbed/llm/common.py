@@ -80,3 +80,26 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
         return df
     return df.where(F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1_000_000))
                     < int(1_000_000 * rows / total))
+
+
+def sample_by_label(df: DataFrame, key: str, label_col: str, rows: int, even: float = 1.0) -> DataFrame:
+    """About ``rows`` rows of ``df`` at most, chosen by a hash of ``key``, in which rare labels are not lost.
+
+    The part ``even`` of the bound is split evenly between the labels.  A label with fewer
+    rows than that is taken whole; what is left of the bound goes to the others by their size.
+    """
+    counts = {row[0]: row[1] for row in df.groupBy(label_col).agg(F.count("*")).collect()}
+    if sum(counts.values()) <= rows:
+        return df
+    own, share, above = even * rows / len(counts), 0.0, 1.0
+    for _ in range(60):  # halves the range in which the largest share lies that keeps to the bound
+        middle = (share + above) / 2
+        if sum(min(n, max(own, middle * n)) for n in counts.values()) <= rows:
+            share = middle
+        else:
+            above = middle
+    kind = df.schema[label_col].dataType
+    limits = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, max(own / n, share)))])
+    limits = limits.cast(T.MapType(kind, T.DoubleType()))
+    place = F.xxhash64(F.col(key).cast("string"), F.lit("sample")) / F.lit(2.0 ** 64) + 0.5
+    return df.where(place <= limits[F.col(label_col)])

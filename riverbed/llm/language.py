@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.llm.common import bounded_sample, fold, text_bytes, with_text_columns
+from riverbed.llm.common import fold, sample_by_label, text_bytes, with_text_columns
 from riverbed.sources.tables import read_table
 
 #: Bytes that the network reads in one go, and cells in each direction.
@@ -188,11 +188,11 @@ def has_letters(text_col: str) -> Column:
 
 def fit_documents(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang",
                   rows: int = FIT_ROWS) -> LanguageModel:
-    """Train on about ``rows`` labelled documents at most.  Only windows of their texts reach the driver."""
+    """Train on about ``rows`` labelled documents at most, rare languages first.  Only windows of their texts reach the driver."""
     known = labelled.where(F.col(language_col).isNotNull() & has_letters(text_col))
     size, piece = F.length(text_col), 2 * WINDOW
     places = F.array(*[(F.greatest(size - piece, F.lit(0)) * k / (FIT_WINDOWS - 1)).cast("int") + 1 for k in range(FIT_WINDOWS)])
-    pieces = (bounded_sample(known, id_col, rows)
+    pieces = (sample_by_label(known, id_col, language_col, rows)
               .select(language_col, F.explode(F.array_distinct(places)).alias("at"), text_col)
               .select(language_col, F.substr(F.col(text_col), F.col("at"), F.lit(piece)).alias("piece")).toArrow())
     return train(*training_windows(pieces.column("piece").to_pylist(), pieces.column(language_col).to_pylist(), 1))

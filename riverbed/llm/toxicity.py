@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.llm.common import bounded_sample, fold, with_text_columns
+from riverbed.llm.common import fold, sample_by_label, with_text_columns
 from riverbed.sources.tables import read_table
 
 #: Labelled documents that fitting reads at most.
 FIT_ROWS = 10_000
+#: Part of them that toxic and clean ones share evenly, so that rare toxic ones are seen.  Most stay
+#: clean: it takes many clean texts to tell a toxic word from one that is only rare.
+EVEN = 0.2
 #: Toxic documents that a word or word beginning must be found in, and clean ones per toxic one at most.
 LEAST_TOXIC, MOST_CLEAN = 6, 0.02
 #: A token or document counts as toxic from this chance on.
@@ -197,8 +200,8 @@ def fit_documents(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Without any toxic example, every token is taken for clean.
     """
-    sample = bounded_sample(labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()), id_col, rows)
-    sample = sample.select(text_col, label_col)
+    known = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
+    sample = sample_by_label(known, id_col, label_col, rows, EVEN).select(text_col, label_col)
     keys = toxic_keys(sample, text_col, label_col)
     schema = "words array<string>, labels array<int>"
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from riverbed.llm import language, nearest_vectors, quality, token_counts, toxicity, url_rules
+from riverbed.llm.common import sample_by_label
 from tests.helpers import assert_same
 from tests.llm.test_text_operators import prose
 
@@ -28,6 +29,27 @@ def test_toxic_words_and_their_offsets(spark):
     assert any(s.start <= 6 and s.end >= 15 for s in found[1].toxic_spans)
 
 
+def test_rare_toxic_documents_are_learnt_from(spark):
+    rows = [(i, prose(i, 30) + (" you zorgblat fool " if i % 100 == 0 else " ") + prose(i + 5000, 30), int(i % 100 == 0)) for i in range(2000)]
+    model = toxicity.fit_documents(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), rows=200)
+    tests = spark.createDataFrame([(1, "baban zorgblat, " + prose(9000)), (2, prose(9001))], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(tests, model).collect()}
+    assert found[1] >= 0.5 > found[2]
+
+
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, prose(i, 30), f"rare{i}" if i < 3 else "common") for i in range(2000)]
+    model = language.fit_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=40)
+    assert model.languages == ["common", "rare0", "rare1", "rare2"]
+
+
+def test_sample_keeps_to_its_bound_and_takes_rare_labels_whole(spark):
+    df = spark.range(20_000).selectExpr("id", "CASE WHEN id < 50 THEN 'a' WHEN id < 5000 THEN 'b' ELSE 'c' END AS label")
+    found = dict(sample_by_label(df, "id", "label", 1000).groupBy("label").count().collect())
+    assert found["a"] == 50 and found["b"] > 250 and 850 < sum(found.values()) < 1150
+    assert sample_by_label(df, "id", "label", 20_000).count() == 20_000
+
+
 def test_marginals_equal_all_paths():
     model = toxicity.ToxicityModel(step=np.array([[0.3, -1.0], [-0.5, 0.8]]))
     odds, first = np.array([0.5, 3.0, 0.2, 2.0]), np.array([True, False, False, True])
