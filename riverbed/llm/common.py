@@ -103,3 +103,48 @@ def sample_by_label(df: DataFrame, key: str, label_col: str, rows: int, even: fl
     limits = limits.cast(T.MapType(kind, T.DoubleType()))
     place = F.xxhash64(F.col(key).cast("string"), F.lit("sample")) / F.lit(2.0 ** 64) + 0.5
     return df.where(place <= limits[F.col(label_col)])
+
+
+def in_cells(members: DataFrame, size_col: str, limit: int, draw: Column) -> DataFrame:
+    """Deal the members of each group to cells, so that all of them meet while no cell holds many more than ``2 * limit``.
+
+    ``size_col`` holds the size of a row's group.  A group beyond ``limit`` is cut into blocks by
+    the hash ``draw``, and each block asks every block in a cell of its own.  The columns
+    ``cell``, ``asks`` and ``listed`` are added; each member asks each other one in exactly one cell.
+    """
+    blocks = F.ceil(F.col(size_col) / limit).cast("long")
+    own = F.pmod(draw, blocks)
+
+    def cell(row: Column, column: Column, asks: Column, listed: Column) -> Column:
+        return F.struct((row * blocks + column).alias("cell"), asks.alias("asks"), listed.alias("listed"))
+
+    every = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    asking = F.transform(every, lambda b: cell(own, b, F.lit(True), b == own))
+    answering = F.transform(F.filter(every, lambda b: b != own), lambda b: cell(b, own, F.lit(False), F.lit(True)))
+    return members.withColumn("_cell", F.explode(F.concat(asking, answering))).select(*members.columns, "_cell.*")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Cut a stream that is sorted by ``keys`` into its groups.  Only one group and one batch are held at a time."""
+    waiting: list[pa.RecordBatch] = []
+
+    def key(batch: pa.RecordBatch, row: int) -> list:
+        return [batch.column(k)[row].as_py() for k in keys]
+
+    def joined() -> pa.RecordBatch:
+        return waiting[0] if len(waiting) == 1 else pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        new = np.zeros(batch.num_rows - 1, bool)
+        for column in map(batch.column, keys):
+            new |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if waiting and (start or key(waiting[-1], 0) != key(batch, 0)):
+                yield joined()
+                waiting = []
+            waiting.append(batch.slice(start, end - start))
+    if waiting:
+        yield joined()
