@@ -116,7 +116,9 @@ def close_vectors(df: DataFrame, similarity: float = 0.98, id_col: str = "vec_id
     Vectors of different lengths are never linked.  Rows that share an id are linked like others if their vectors
     are equal; if not, they count as one vector with the links of both.
     """
-    vector = F.col(vector_col).cast("array<double>")
+    vector = F.col(vector_col)
+    if df.schema[vector_col].dataType.simpleString() != "array<float>":  # floats take half the space in shuffles
+        vector = vector.cast("array<double>")
     fine = (F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
             & F.col("label").isNotNull() & F.col("id").isNotNull())
     rows = df.select(F.col(id_col).alias("id"), vector_col, (F.col(label_col) if label_col else F.lit(0)).alias("label"))
