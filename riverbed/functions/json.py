@@ -116,3 +116,8 @@ def put(obj: Column, key: str, value: Column) -> Column:
 def drop_null_members(obj: Column) -> Column:
     """Remove members whose value is JSON null (absent and null are treated alike)."""
     return F.map_filter(obj, lambda _k, v: ~F.is_variant_null(v))
+
+
+def plain_json(m: Column) -> Column:
+    """A member's JSON text for comparisons, NULL if it is absent or null.  Equal numbers have equal texts."""
+    return F.when(~is_null_or_absent(m), F.to_json(m))

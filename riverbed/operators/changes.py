@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.functions import json as J
-from riverbed.functions.numbers import unix_day_ms
+from riverbed.functions.numbers import PLAIN_DIGITS, unix_day_ms
 
 
 def op_type(op: Column) -> Column:
@@ -26,6 +26,12 @@ def image_json(image: Column) -> Column:
     return F.when(J.is_null_or_absent(image), F.lit("{}")).otherwise(F.to_json(image))
 
 
+def digits(member: Column) -> Column:
+    """The whole number that a member's text spells in plain digits, else NULL."""
+    text = J.scalar_text(member)
+    return F.when(text.rlike(PLAIN_DIGITS), text.try_cast("bigint"))
+
+
 def envelopes(records: DataFrame, database: str | None = None, dedupe: bool = True) -> DataFrame:
     """One envelope per seq: seq, database, table_name, type, commit_ms, before, after, row_id.
 

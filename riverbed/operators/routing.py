@@ -87,11 +87,17 @@ def rule_events(records: DataFrame) -> DataFrame:
 
 
 def current_rules(records: DataFrame) -> DataFrame:
-    """The rule per key after replaying every record: one row per key holding a rule."""
+    """The rule per key after replaying every record: one row per key holding a rule, with the seq of the record that set it."""
     ev = rule_events(records)
     last = (ev.groupBy("source_table", "operate_type")
-            .agg(F.max_by("rule", F.struct("seq", "step")).alias("rule")))
-    return last.where(F.col("rule").isNotNull()).select("rule.*")
+            .agg(F.max_by(F.struct("seq", "rule"), F.struct("seq", "step")).alias("last")))
+    return last.where(F.col("last.rule").isNotNull()).select("last.seq", "last.rule.*")
+
+
+def feed_entries(env: DataFrame) -> DataFrame:
+    """Rule change envelopes with the fields of the after image, or of the before image where there is none."""
+    image = F.coalesce(F.col("after_rule"), F.col("before_rule"))
+    return rule_records(env).select("seq", "type", "commit_ms", *[image[f].alias(f) for f in RULE_FIELDS])
 
 
 def rule_intervals(records: DataFrame) -> DataFrame:

@@ -33,19 +33,6 @@ def capture_changes(spark: SparkSession, tables_dir: str, database: str = "shop"
     return capture(_records(spark, tables_dir), database)
 
 
-def publish_envelopes(envelopes: DataFrame, topic_dir: str) -> None:
-    """Publish envelopes as JSON records keyed by seq to a file-backed topic folder.
-
-    Numbers inside the images keep all their digits: the images are embedded
-    as parsed JSON, not re-encoded as doubles.
-    """
-    record = F.to_json(F.struct(
-        "database", F.col("table_name").alias("tableName"), "type",
-        F.parse_json("before").alias("before"), F.parse_json("after").alias("after"), "seq"))
-    (envelopes.select(F.col("seq").alias("key"), record.alias("value"))
-     .write.mode("append").parquet(topic_dir))
-
-
 def drop_delete_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes other than deletes, ready for routing."""
     return c.drop_deletes(c.envelopes(_records(spark, tables_dir))).select("seq", "table_name", "type")
@@ -120,12 +107,11 @@ def order_lines_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = _current(spark, tables_dir, tables=["order_detail", "order_info", "sku_info", "base_province"])
     cur = cur.persist()
     detail = cur.where(F.col("table_name") == F.lit("order_detail"))
-    sku_text = J.scalar_text(J.member(F.col("row_v"), "$.sku_num"))
     lines = detail.select(
         F.col("id").alias("detail_id"),
         F.try_variant_get(J.member(F.col("row_v"), "$.order_id"), "$", "bigint").alias("order_id"),
         F.try_variant_get(J.member(F.col("row_v"), "$.sku_id"), "$", "bigint").alias("sku_id"),
-        F.when(sku_text.rlike("^[0-9]+$"), sku_text.try_cast("bigint")).alias("sku_num"),
+        c.digits(J.member(F.col("row_v"), "$.sku_num")).alias("sku_num"),
         F.try_variant_get(J.member(F.col("row_v"), "$.order_price"), "$", "decimal(12,2)")
         .alias("order_price"))
     orders = _cols(cur.where(F.col("table_name") == F.lit("order_info")), "order",
@@ -141,6 +127,30 @@ def order_lines_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "province_id", "order_status", "sku_name", "category3_id", "province_name"))
 
 
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and payments that contradict each other, with the first finding that applies.
+
+    Payments are summed per order before the join.  Payments without an order id are one group, which no order matches.
+    """
+    current = _current(spark, tables_dir, tables=["order_info", "payment_info"])
+
+    def amount():
+        return F.try_variant_get(F.col("row_v"), "$.total_amount", "decimal(38,2)")
+
+    orders = current.where("table_name = 'order_info'").select(
+        F.col("id").alias("order"), J.scalar_text(J.member(F.col("row_v"), "$.order_status")).alias("order_status"), amount().alias("order_amount"))
+    payments = (current.where("table_name = 'payment_info'")
+                .groupBy(F.try_variant_get(F.col("row_v"), "$.order_id", "bigint").alias("paid_order"))
+                .agg(F.count("*").alias("payments"), F.sum(amount()).cast("decimal(38,2)").alias("paid_amount")))
+    paid, status = F.col("payments").isNotNull(), F.col("order_status").eqNullSafe("1002")
+    finding = (F.when(F.col("order").isNull(), "missing_order").when(~paid & status, "missing_payment")
+               .when(paid & ~status, "wrong_status")
+               .when(paid & ~F.col("paid_amount").eqNullSafe(F.col("order_amount")), "amount_differs"))
+    return (orders.join(payments, F.col("order") == F.col("paid_order"), "full").withColumn("finding", finding).where("finding IS NOT NULL")
+            .select(F.coalesce("order", "paid_order").alias("order_id"), "finding", "order_status", "order_amount", "paid_amount",
+                    F.coalesce("payments", F.lit(0)).alias("payments")))
+
+
 def order_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current orders per creation day and current status, with their exact total amount."""
     orders = _current(spark, tables_dir, tables=["order_info"])

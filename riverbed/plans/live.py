@@ -271,3 +271,26 @@ def approx_gold_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     q = F.percentile_approx("gold", [0.5, 0.99], accuracy)
     return (joined.groupBy("area").agg(F.count(F.lit(1)).alias("gifts"), q.alias("q"))
             .select("area", "gifts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99")))
+
+
+def related_hosts(spark: SparkSession, tables_dir: str, count: int = 10, split: int = 1000) -> DataFrame:
+    """For each host the other hosts whose gift senders overlap most with its own.
+
+    Hosts meet through the senders they share.  The hosts of a sender who supports more than
+    ``split`` are cut into parts, each paired with all of them in a group of its own.
+    """
+    hosts = _sessions(spark, tables_dir).where("vid IS NOT NULL").select("vid", F.col("uid").alias("host")).distinct()
+    gifts = _gifts(spark, tables_dir).where("vid IS NOT NULL").select("vid", F.col("uid").alias("sender")).distinct()
+    supports = gifts.join(hosts, "vid").select("sender", "host").distinct().persist()
+    supporters = supports.groupBy("host").agg(F.count("*").alias("n"))
+    parts = supports.groupBy("sender").agg(F.ceil(F.count("*") / split).alias("parts")).where("parts > 1")
+    dealt = supports.join(parts, "sender", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own = dealt.select("sender", F.pmod(F.xxhash64("host"), "parts").alias("part"), F.col("host").alias("uid"))
+    others = dealt.select("sender", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("host").alias("related_uid"))
+    common = (own.join(others, ["sender", "part"]).where("uid <> related_uid")
+              .groupBy("uid", "related_uid").agg(F.count("*").alias("common")))
+    sized = (common.join(supporters.select(F.col("host").alias("uid"), F.col("n").alias("own")), "uid")
+             .join(supporters.select(F.col("host").alias("related_uid"), F.col("n").alias("other")), "related_uid")
+             .withColumn("overlap", F.col("common") / (F.col("own") + F.col("other") - F.col("common"))))
+    return (top_n_per_group(sized, ["uid"], [F.desc("overlap"), F.asc("related_uid")], count)
+            .select("uid", "rank", "related_uid", "common", "overlap"))

@@ -199,6 +199,27 @@ def bounce_visits(spark: SparkSession, tables_dir: str, window_ms: int = 10_000)
             .select("seq", "mid", "ts_ms"))
 
 
+def device_visits(spark: SparkSession, tables_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Visits of each device: page views with no more than ``gap_ms`` between one and the next.
+
+    Views are first gathered per device and slot of ``gap_ms``.  No gap inside a slot can end
+    a visit, so only slots are put in order: a busy device has as many rows there as one
+    that looks at one page every half hour.
+    """
+    pages = _clean(spark, tables_dir).where(~F.col("is_start") & F.col("ts_ms").isNotNull()).select("mid", "ts_ms", "seq", "page_id")
+    order = F.struct("ts_ms", "seq")
+    slots = (pages.groupBy("mid", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(gap_ms))).alias("slot"))
+             .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count("*").alias("page_views"),
+                  F.min_by("page_id", order).alias("entry_page"), F.max_by("page_id", order).alias("exit_page")))
+    in_order = Window.partitionBy("mid").orderBy("start_ms")
+    pause = F.try_subtract(F.col("start_ms"), F.lag("end_ms").over(in_order))
+    begins = F.when(pause <= gap_ms, 0).otherwise(1)
+    return (slots.withColumn("begins", begins).withColumn("visit", F.sum("begins").over(in_order).cast("int"))
+            .groupBy("mid", "visit")
+            .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("page_views").alias("page_views"),
+                 F.min_by("entry_page", "start_ms").alias("entry_page"), F.max_by("exit_page", "start_ms").alias("exit_page")))
+
+
 def late_log_lines(spark: SparkSession, tables_dir: str, max_lag_ms: int = 3_600_000) -> DataFrame:
     """Clean lines that reached the topic more than ``max_lag_ms`` after their event time."""
     c = b.clean(_parsed(spark, tables_dir)).where(F.col("ts_ms").isNotNull())

@@ -8,20 +8,19 @@ source rows remain in dimension tables.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riverbed.functions import json as J
 from riverbed.operators import changes as c
 from riverbed.operators import routing as rt
+from riverbed.operators.ranking import rank_within
 from riverbed.session import shared_path
-from riverbed.sources import versions
+from riverbed.sources import keyed
 from riverbed.sources.tables import read_for_parsing, read_table
 
 RULE_DATABASE, RULE_TABLE = "realtime_config", "table_process"
 DEFAULT_TOPIC = "dwd_default"
-DIMENSION_STATE = "pk string, row string, last_seq bigint, sink_table string"
 
 
 def _rule_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,13 +44,10 @@ def _routed(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- rules -------------------------------------------------------------------------------
 
 def rules_snapshot_then_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rule table's records (snapshot reads, then later changes) as envelopes."""
+    """The rule table's records (snapshot reads, then later changes) as envelopes, in seq order."""
     env = c.envelopes(read_table(spark, tables_dir, "rule_changes"))
     env = env.where((F.col("database") == RULE_DATABASE) & (F.col("table_name") == RULE_TABLE))
-    rec = rt.rule_records(env)
-    image = F.coalesce(F.col("after_rule"), F.col("before_rule"))
-    return rec.select("seq", "type", "commit_ms", image["source_table"].alias("source_table"),
-                      image["operate_type"].alias("operate_type"))
+    return rt.feed_entries(env).select("seq", "type", "commit_ms", "source_table", "operate_type").orderBy("seq")
 
 
 def parsed_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +57,7 @@ def parsed_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rules in force after all rule changes are applied."""
-    return rt.current_rules(_rule_records(spark, tables_dir))
+    return rt.current_rules(_rule_records(spark, tables_dir)).drop("seq")
 
 
 def dimension_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,17 +105,51 @@ def route_database_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- sinks ---------------------------------------------------------------------------------
 
-def latest_dimension_rows(dimension_changes: DataFrame) -> DataFrame:
-    """Per (sink_table, pk) the change with the largest seq; its row replaces earlier ones whole."""
-    return (dimension_changes.where(F.col("pk").isNotNull())
-            .groupBy("sink_table", "pk")
-            .agg(F.max_by("row", "seq").alias("row"), F.max("seq").alias("last_seq")))
+def dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all routed dimension changes into keyed tables and read their final state back."""
+    root = shared_path(spark, "dimensions")
+    keyed.upsert(_routed(spark, tables_dir).where(F.col("output") == "dimension"), root)
+    return keyed.read(spark, root).select("sink_table", "pk", "row", "last_seq")
 
 
-def dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final state of every dimension table after all routed dimension changes."""
-    dims = _routed(spark, tables_dir).where(F.col("output") == "dimension")
-    return latest_dimension_rows(dims)
+def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every version of every dimension row, one folder per table, and read them back with their validity intervals.
+
+    Versions are numbered across sorted partitions, so a row that changes very often is not one task's work.
+    """
+    changes = (_routed(spark, tables_dir).where("output = 'dimension' AND pk IS NOT NULL")
+               .select("sink_table", "pk", "seq", "row", F.col("commit_ms").alias("valid_from_ms")))
+    versions = rank_within(changes, ["sink_table", "pk"], [F.col("seq")], "version")
+    following = versions.select("sink_table", "pk", (F.col("version") - 1).alias("version"), F.col("valid_from_ms").alias("valid_to_ms"),
+                                F.lit(False).alias("is_current"))
+    history = (versions.join(following, ["sink_table", "pk", "version"], "left").withColumn("is_current", F.coalesce("is_current", F.lit(True)))
+               .select("sink_table", "pk", "version", "seq", "row", "valid_from_ms", "valid_to_ms", "is_current"))
+    root = shared_path(spark, "dimension-history")
+    history.write.partitionBy("sink_table").parquet(root)
+    return spark.read.schema(history.schema).parquet(root).select(*history.columns)
+
+
+def dimension_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension rows that disagree with their source row: it was deleted, or a later change was not routed to them.
+
+    Both rows are compared member by member; null and absent members are alike.
+    """
+    origin = F.struct("row", "table_name", "row_id", F.col("rule.sink_columns").alias("sink_columns"))
+    stored = (_routed(spark, tables_dir).where("output = 'dimension' AND pk IS NOT NULL").groupBy("sink_table", "pk")
+              .agg(F.max_by(origin, "seq").alias("o"), F.max("seq").alias("last_seq")).select("sink_table", "pk", "last_seq", "o.*"))
+    records = read_for_parsing(spark, tables_dir, "db_changes", ["seq", "topic", "value"])
+    source = c.latest_rows(c.envelopes(records, "shop")).select("table_name", F.col("id").alias("row_id"), "row_v", F.col("last_seq").alias("source_seq"))
+    both = stored.join(source, ["table_name", "row_id"], "left")
+    kept, now = J.object_map(F.parse_json("row")), J.object_map(F.col("row_v"))
+
+    def differs(name):
+        return ~J.plain_json(F.try_element_at(kept, name)).eqNullSafe(J.plain_json(F.try_element_at(now, name)))
+
+    stale = F.array_sort(F.array_distinct(F.filter(rt.sink_column_names(F.struct("sink_columns")), differs)))
+    finding = F.when(F.col("source_seq").isNull(), "deleted").when(F.size("stale") > 0, "stale")
+    return (both.withColumn("stale", stale).withColumn("finding", finding).where("finding IS NOT NULL")
+            .select("sink_table", "pk", "finding", F.when(F.col("finding") == "stale", F.array_join("stale", ",")).alias("stale_columns"),
+                    "last_seq", "source_seq"))
 
 
 def write_facts(routed_rows: DataFrame, topics_root: str, default_topic: str = DEFAULT_TOPIC) -> None:
@@ -146,83 +176,20 @@ def write_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select(F.col("key").alias("seq"), "topic")
 
 
-_IDENT = re.compile(rt.VALID_TABLE)
-
-
-def _sql_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def ensure_dimension_tables(spark: SparkSession, schemas: DataFrame, warehouse_root: str) -> list[str]:
-    """Create each dimension table that does not exist yet; never alter an existing one.
-
-    Names and columns are checked against the identifier rule before any DDL
-    is built; the key and the table options are stored as table properties
-    (quoted literals), never spliced into SQL as code.  The schema list is one
-    row per dimension table, so it is small by construction.
-    """
-    created = []
-    for row in schemas.collect():
-        name, cols = row["sink_table"], row["columns"].split(",")
-        if not _IDENT.match(name) or not all(_IDENT.match(col) for col in cols) or row["pk"] not in cols:
-            continue
-        if spark.catalog.tableExists(name):
-            continue
-        col_sql = ", ".join(f"`{col}` STRING" for col in cols)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({col_sql}) USING parquet "
-                  f"LOCATION {_sql_literal(warehouse_root.rstrip('/') + '/' + name)} "
-                  f"TBLPROPERTIES ('pk' = {_sql_literal(row['pk'])}, "
-                  f"'extend' = {_sql_literal(row['extend'] or '')})")
-        created.append(name)
-    return created
-
-
-def write_dimension_state(state: DataFrame, dims_root: str) -> str:
-    """Write the full dimension state to a new version folder, then publish it.
-
-    The new version is published only after the data is written, so a
-    failed run leaves the previous state in force; rewriting the same state
-    twice gives the same result.
-    """
-    version = versions.new_version_path(dims_root)
-    state.write.partitionBy("sink_table").parquet(version)
-    versions.publish(state.sparkSession, dims_root, version)
-    return version
-
-
-def read_dimension_state(spark: SparkSession, dims_root: str) -> DataFrame:
-    """The published rows of all dimension tables; the schema is stated, as a state can be empty."""
-    return spark.read.schema(DIMENSION_STATE).parquet(versions.current(spark, dims_root))
-
-
-def upsert_dimensions(dimension_changes: DataFrame, dims_root: str) -> str:
-    """Merge changes (seq, sink_table, pk, row) into the published state; the largest seq of a key wins.
-
-    Merging the same changes again gives the same state.
-    """
-    spark = dimension_changes.sparkSession
-    changes = dimension_changes.select("seq", "sink_table", "pk", "row")
-    try:
-        changes = changes.unionByName(read_dimension_state(spark, dims_root).withColumnRenamed("last_seq", "seq"))
-    except FileNotFoundError:  # nothing published yet
-        pass
-    return write_dimension_state(latest_dimension_rows(changes), dims_root)
-
-
 def route_database(spark: SparkSession, changes: DataFrame, rule_records: DataFrame,
-                   out_root: str) -> DataFrame:
+                   out_root: str, database: str | None = None) -> DataFrame:
     """The full routing job: facts appended per topic, dimensions upserted, unrouted kept.
 
     Returns the routed rows (one per change).  Outputs under ``out_root``:
-    ``facts/topic=<sink_table>``, ``dimensions`` (versioned, latest seq per
-    key over all runs) and ``unrouted``.
+    ``facts/topic=<sink_table>``, ``dimensions`` (keyed tables, latest seq per
+    key over all runs) and ``unrouted``.  With ``database`` each dimension table can be read by its name there.
     """
     r = routed(changes, rule_records).cache()
     write_facts(r.where(F.col("output") == "fact").select("seq", F.col("sink_table").alias("topic"), "row"),
                 f"{out_root}/facts")
     r.where(F.col("output") == "unrouted").select("seq", "table_name", "type", "reason") \
         .write.mode("append").parquet(f"{out_root}/unrouted")
-    ensure_dimension_tables(spark, rt.dimension_schemas(rt.parsed_rules(rule_records)),
-                            f"{out_root}/dimension_tables")
-    upsert_dimensions(r.where(F.col("output") == "dimension"), f"{out_root}/dimensions")
+    keyed.upsert(r.where(F.col("output") == "dimension"), f"{out_root}/dimensions")
+    if database:
+        keyed.create_views(spark, f"{out_root}/dimensions", rt.dimension_schemas(rt.parsed_rules(rule_records)), database)
     return r.select("seq", "output", "sink_table", "row")

@@ -27,17 +27,40 @@ def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create the file ``path`` in one step: written under a hidden name, then renamed.  Fails if it exists."""
+    fs, jvm = _fs(spark, path)
+    folder, _, name = path.rpartition("/")
+    hidden = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}-{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(hidden, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(hidden, jvm.org.apache.hadoop.fs.Path(path)):
+        raise RuntimeError(f"could not publish {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of the small file ``path``, or None if it does not exist."""
+    fs, jvm = _fs(spark, path)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
+        return None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(path))
+    data = bytearray()
+    buf = jvm.java.nio.ByteBuffer.allocate(65536)
+    reader = jvm.java.nio.channels.Channels.newChannel(stream)
+    while True:
+        n = reader.read(buf)
+        if n <= 0:
+            break
+        data += bytes(buf.array())[:n]
+        buf.clear()
+    stream.close()
+    return data.decode("utf-8")
+
+
 def publish(spark: SparkSession, root: str, version: str) -> None:
     """Make ``version`` the current one under ``root``."""
-    fs, jvm = _fs(spark, root)
-    Path = jvm.org.apache.hadoop.fs.Path
-    name = f"{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    tmp = Path(f"{root.rstrip('/')}/.{name}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, Path(f"{root.rstrip('/')}/{name}")):
-        raise RuntimeError(f"could not publish {version} under {root}")
+    write_text(spark, f"{root.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", version)
 
 
 def current(spark: SparkSession, root: str) -> str:
@@ -50,15 +73,4 @@ def current(spark: SparkSession, root: str) -> str:
                    if st.getPath().getName().startswith(_PREFIX))
     if not names:
         raise FileNotFoundError(f"nothing published under {root}")
-    stream = fs.open(Path(f"{root.rstrip('/')}/{names[-1]}"))
-    data = bytearray()
-    buf = jvm.java.nio.ByteBuffer.allocate(4096)
-    reader = jvm.java.nio.channels.Channels.newChannel(stream)
-    while True:
-        n = reader.read(buf)
-        if n <= 0:
-            break
-        data += bytes(buf.array())[:n]
-        buf.clear()
-    stream.close()
-    return data.decode("utf-8")
+    return read_text(spark, f"{root.rstrip('/')}/{names[-1]}")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riverbed.functions import json as J
 from riverbed.operators import behaviour as b
 from riverbed.operators import changes as c
 from riverbed.operators import gifts as g
@@ -87,6 +88,30 @@ def capture_changes(records: DataFrame, database: str, out_dir: str, checkpoint:
     return _start(file_sink(out, out_dir, checkpoint), trigger or {"processingTime": "10 seconds"})
 
 
+def paid_order_lines(records: DataFrame, database: str, out_dir: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Join each new payment with the lines of the order it pays, whichever is captured first.
+
+    Either may come any time after the other, so the join's state keeps the few fields it needs of both for good.
+    Redelivered records are left out by their seq.
+    """
+    def inserted(table: str, **fields: str) -> DataFrame:
+        rows = records.where(F.get(F.split("topic", "[.]"), 2) == table).dropDuplicates(["seq"])
+        image = {name: F.try_variant_get(F.col("after_v"), f"$.{name}", kind).alias(alias)
+                 for alias, (name, kind) in ((a, f.split(":")) for a, f in fields.items())}
+        return c.envelopes(rows, database, dedupe=False).where("type = 'insert'").select("seq", "after_v", *image.values())
+
+    payments = (inserted("payment_info", payment_id="id:bigint", order_id="order_id:bigint", user_id="user_id:bigint")
+                .withColumn("payment_type", J.scalar_text(J.member(F.col("after_v"), "$.payment_type")))
+                .withColumnRenamed("seq", "payment_seq").drop("after_v"))
+    lines = (inserted("order_detail", detail_id="id:bigint", order="order_id:bigint", sku_id="sku_id:bigint", order_price="order_price:decimal(12,2)")
+             .withColumn("sku_num", c.digits(J.member(F.col("after_v"), "$.sku_num")))
+             .withColumnRenamed("seq", "detail_seq").drop("after_v"))
+    pairs = payments.join(lines, F.col("order_id") == F.col("order")).select(
+        "payment_seq", "detail_seq", "order_id", "payment_id", "user_id", "payment_type", "detail_id", "sku_id", "order_price", "sku_num")
+    return _start(file_sink(pairs, out_dir, checkpoint), trigger or {"processingTime": "10 seconds"})
+
+
 def host_gold(gifts: DataFrame, sessions: DataFrame, out_root: str, checkpoint: str,
               trigger: dict | None = None) -> StreamingQuery:
     """Running gold and joined session lines per (host, area), kept current as gifts arrive.

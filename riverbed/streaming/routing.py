@@ -1,20 +1,20 @@
-"""Continuous routing of database changes by live rules.
-
-Two queries: one copies rule-table changes into a rule store (file sink), the
-other routes data changes in ``foreachBatch``.  Every micro-batch re-reads the
-rule store, so rule edits apply to later changes without a restart, and
-matches each change to the rule in force at its commit time.
-
-Replay safety: a micro-batch first publishes the merged dimension state (a
-new version; merging the same batch again gives the same state), then writes
-all its routed rows in one write job into an attempt folder.  A batch whose
-attempt folder holds ``_SUCCESS`` is skipped on replay, and readers only read
-committed attempts.  Records that an earlier micro-batch routed are left out when they
-are delivered again, so every routed row is delivered once.
+"""Continuous routing of database changes by live rules, whichever of the two arrives first.
+
+One query reads both feeds.  A change is routed by the rules in force at its commit time,
+so it must wait until the rule feed has passed that time; changes that came too early are
+kept and tried again with each micro-batch.  Any record of the rule feed moves its time
+forward, so the feed needs a heartbeat: without one, changes after the last rule edit would
+wait for the next edit.
+
+Replay safety: a micro-batch writes its routed rows, the waiting changes and the rules to a
+folder of its own, merges dimension rows (doing that again gives the same rows), and
+last creates a commit file named by the batch.  A batch with a commit file is skipped on
+replay, and readers and later batches only read what commit files name.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,88 +23,92 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riverbed.operators import changes as c
 from riverbed.operators import routing as rt
-from riverbed.plans.routing import ensure_dimension_tables, read_dimension_state, upsert_dimensions
-from riverbed.sources.topics import file_sink
+from riverbed.plans.routing import routed
+from riverbed.sources import keyed
+from riverbed.sources.versions import read_text, write_text
 
+ROUTED = ("seq bigint, output string, reason string, table_name string, type string, sink_table string, pk string, "
+          "row string")
+RECORD = "seq bigint, topic string, value string"
+NOTHING = {"rows": None, "waiting": None, "rules": None, "rules_until": None}
 
-ROUTED = ("seq bigint, reason string, table_name string, type string, sink_table string, pk string, row string, "
-          "output string")
 
-
-def store_rules(rule_records: DataFrame, rules_dir: str, checkpoint: str,
-                trigger: dict | None = None) -> StreamingQuery:
-    """Copy rule-table change records (seq, topic, value) into the rule store."""
-    return (file_sink(rule_records.select("seq", "topic", "value"), rules_dir, checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
-
-
-def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    base = Path(f"{root}/batches")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return False
-    prefix = f"batch={batch_id}-"
-    return any(st.getPath().getName().startswith(prefix)
-               and fs.exists(Path(st.getPath(), "_SUCCESS")) for st in fs.listStatus(base))
+def _commit_file(out_root: str, batch_id: int) -> str:
+    return f"{out_root}/commits/{batch_id}"
 
 
 class RouteBatch:
-    """The per-micro-batch routing step (a ``foreachBatch`` function)."""
+    """The per-micro-batch routing step (a ``foreachBatch`` function) over records with ``is_rule``."""
 
-    def __init__(self, rules_dir: str, out_root: str, database: str = "shop"):
-        self.rules_dir, self.out_root, self.database = rules_dir, out_root.rstrip("/"), database
+    def __init__(self, out_root: str, database: str = "shop", catalog: str | None = None):
+        self.out_root, self.database, self.catalog = out_root.rstrip("/"), database, catalog
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _committed(spark, self.out_root, batch_id):
+        if read_text(spark, _commit_file(self.out_root, batch_id)) is not None:
             return
-        rules = rt.rule_records(c.envelopes(spark.read.parquet(self.rules_dir)))
-        changes = c.drop_deletes(c.envelopes(self._new(batch), self.database))
-        routed = rt.route(rt.match_rules(changes, rt.rule_intervals(rules))).select(
-            "seq", "output", "reason", "table_name", "type", "sink_table", "pk", "row").cache()
-        ensure_dimension_tables(spark, rt.dimension_schemas(rt.parsed_rules(rules)),
-                                f"{self.out_root}/dimension_tables")
-        upsert_dimensions(routed.where(F.col("output") == "dimension"), f"{self.out_root}/dimensions")
-        attempt = f"{self.out_root}/batches/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        routed.write.partitionBy("output").parquet(attempt)
-        routed.unpersist()
-
-
-    def _new(self, batch: DataFrame) -> DataFrame:
-        """The batch without records that an earlier one routed; only routed rows of its seq range are read."""
-        routed = read_routed(batch.sparkSession, self.out_root)
-        if routed is None:
-            return batch
-        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-        return batch.join(routed.where(F.col("seq").between(low, high)).select("seq"), "seq", "left_anti")
-
-
-def route_changes(changes: DataFrame, rules_dir: str, out_root: str, checkpoint: str,
-                  database: str = "shop", trigger: dict | None = None) -> StreamingQuery:
-    """Route a stream of change records with the rules in the rule store."""
-    return (changes.writeStream.foreachBatch(RouteBatch(rules_dir, out_root, database))
-            .option("checkpointLocation", checkpoint)
+        before = json.loads(read_text(spark, _commit_file(self.out_root, batch_id - 1)) or json.dumps(NOTHING))
+        done = dict(before, rows=None)
+        folder = f"{self.out_root}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
+        batch = batch.withColumn("commit_ms", F.try_variant_get(F.try_parse_json("value"), "$.ts_ms", "bigint")).persist()
+        try:
+            rules, done["rules"], done["rules_until"] = self._rules(batch.where("is_rule"), before, f"{folder}/rules")
+            changes = batch.where(~F.col("is_rule") & (F.get(F.split("topic", "[.]"), 1) == self.database)).select("seq", "topic", "value", "commit_ms")
+            if before["waiting"]:
+                changes = changes.unionByName(spark.read.schema(f"{RECORD}, commit_ms bigint").parquet(before["waiting"]))
+            early = F.coalesce(F.col("commit_ms") >= F.lit(done["rules_until"]), F.lit(done["rules_until"] is None))
+            changes.where(early).write.parquet(f"{folder}/waiting")
+            rows = routed(c.drop_deletes(c.envelopes(changes.where(~early), self.database)), rules)
+            rows.select(*[field.split()[0] for field in ROUTED.split(", ")]).write.parquet(f"{folder}/rows")
+            done |= {"rows": f"{folder}/rows", "waiting": f"{folder}/waiting"}
+            dimensions = spark.read.schema(ROUTED).parquet(done["rows"]).where("output = 'dimension'")
+            keyed.upsert(dimensions, f"{self.out_root}/dimensions")
+            if self.catalog:
+                keyed.create_views(spark, f"{self.out_root}/dimensions", rt.dimension_schemas(rt.parsed_rules(rules)), self.catalog)
+        finally:
+            batch.unpersist()
+        write_text(spark, _commit_file(self.out_root, batch_id), json.dumps(done))
+
+    def _rules(self, new: DataFrame, before: dict, folder: str) -> tuple[DataFrame, str | None, int | None]:
+        """All rule records so far, where they are kept, and the time that the rule feed has reached."""
+        spark = new.sparkSession
+        edits = new.where(F.get(F.split("topic", "[.]"), 2).isNotNull()).select("seq", "topic", "value")  # heartbeats name no table
+        times = [t for t in (before["rules_until"], new.agg(F.max("commit_ms")).first()[0]) if t is not None]
+        place = before["rules"]
+        if place is None or not edits.isEmpty():
+            if place:
+                edits = edits.unionByName(spark.read.schema(RECORD).parquet(place))
+            edits.coalesce(1).write.parquet(folder)  # a table of rules, small by its nature
+            place = folder
+        return rt.rule_records(c.envelopes(spark.read.schema(RECORD).parquet(place))), place, max(times, default=None)
+
+
+def route_changes(changes: DataFrame, rules: DataFrame, out_root: str, checkpoint: str, database: str = "shop",
+                  catalog: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Route a stream of change records (seq, topic, value) by a stream of rule records of the same form.
+
+    Records of ``changes`` that are delivered again are left out; the state keeps every seq seen.  With ``catalog``
+    each dimension table can be read by its name in that database.
+    """
+    fields = ["seq", "topic", "value"]
+    both = (changes.select(*fields).dropDuplicates(["seq"]).withColumn("is_rule", F.lit(False))
+            .unionByName(rules.select(*fields).withColumn("is_rule", F.lit(True))))
+    return (both.writeStream.foreachBatch(RouteBatch(out_root, database, catalog)).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
 
-def read_routed(spark: SparkSession, out_root: str) -> DataFrame | None:
-    """Every routed row of committed micro-batches, or None before the first one."""
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    base = Path(f"{out_root.rstrip('/')}/batches")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return None
-    done = {}
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(Path(st.getPath(), "_SUCCESS")):
-            done.setdefault(name.split("-")[0], st.getPath().toString())
-    paths = sorted(done.values())
-    return spark.read.schema(ROUTED).option("basePath", base.toString()).parquet(*paths).drop("batch") if paths else None
+def _commits(spark: SparkSession, out_root: str) -> list[dict]:
+    if read_text(spark, _commit_file(out_root, 0)) is None:
+        return []
+    return [json.loads(row.value) for row in spark.read.text(f"{out_root}/commits", wholetext=True).collect()]
+
+
+def read_routed(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every routed row of committed micro-batches."""
+    paths = [commit["rows"] for commit in _commits(spark, out_root.rstrip("/"))]
+    return spark.read.schema(ROUTED).parquet(*paths) if paths else spark.createDataFrame([], ROUTED)
 
 
 def read_dimensions(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_dimension_state(spark, f"{out_root.rstrip('/')}/dimensions")
+    """The latest row of each key of all dimension tables."""
+    return keyed.read(spark, f"{out_root.rstrip('/')}/dimensions")

@@ -95,18 +95,20 @@ def test_route_job_writes_outputs(spark, sf01, tmp_path):
     from pyspark.sql import functions as F
     from riverbed.operators import changes as c
     from riverbed.operators import routing as rt
+    from riverbed.sources import keyed
     out = str(tmp_path / "routed")
     ch = c.drop_deletes(c.envelopes(spark.read.parquet(f"{sf01}/db_changes.parquet"), "shop"))
     rules = rt.rule_records(c.envelopes(spark.read.parquet(f"{sf01}/rule_changes.parquet")))
-    rows = routing.route_database(spark, ch, rules, out).collect()
+    rows = routing.route_database(spark, ch, rules, out, "routed_dimensions").collect()
     facts = routing.read_topics(spark, f"{out}/facts")
     assert facts.count() == sum(r.output == "fact" for r in rows)
-    dims = routing.read_dimension_state(spark, f"{out}/dimensions")
-    assert dims.count() == routing.dimension_upsert(spark, sf01).count()
-    again = routing.write_dimension_state(routing.latest_dimension_rows(
-        routing.routed(ch, rules).where(F.col("output") == "dimension")), f"{out}/dimensions")
-    assert spark.read.parquet(again).count() == dims.count()
-    assert spark.catalog.tableExists("dim_user_info")
+    dims = keyed.read(spark, f"{out}/dimensions")
+    before = dims.count()
+    assert before == routing.dimension_upsert(spark, sf01).count()
+    keyed.upsert(routing.routed(ch, rules).where(F.col("output") == "dimension"), f"{out}/dimensions")
+    assert keyed.read(spark, f"{out}/dimensions").exceptAll(dims).isEmpty()
+    users = dims.where("sink_table = 'dim_user_info'").count()
+    assert users and spark.table("routed_dimensions.dim_user_info").where("id IS NOT NULL").count() == users
 
 
 from riverbed.plans import changes_sql
