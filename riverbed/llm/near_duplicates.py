@@ -3,13 +3,13 @@
 One hash of each word shingle is enough: its range is cut into bins, and each bin keeps
 its smallest value.  Empty bins borrow from a bin that a fixed random walk finds first
 ("optimal densification"), so short texts keep the right chance to agree.  Texts that
-agree on all bins of a band meet in a bucket.  A bucket links its members to a few
-centres instead of to each other; links are confirmed on the full shingle sets.
+agree on all bins of a band meet in a bucket.  A bucket pairs its members with one
+centre instead of with each other; links are confirmed on the full shingle sets.
 
-A star can miss a link between two members that are both unlike its centre.  So buckets
-whose members are not yet all connected get eight times as many centres, again and again,
-until all are connected or every member has been a centre.  Members that are already
-connected are not compared again, which keeps the pairs few.
+A star can miss a link between two members that are both unlike its centre.  Buckets whose members are
+not all connected by then are gathered into crowds.  In a crowd, the texts outside its largest
+connected part are compared with all others, in blocks of bounded size that return only
+the links that connect something new.
 """
 
 from __future__ import annotations
@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.llm.common import saved, with_text_columns
+from riverbed.llm.common import saved, whole_groups, with_text_columns
 from riverbed.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 BAND_BINS = 5
 #: Chance that texts just similar enough share no bucket.
 MISSED = 1e-6
+#: Texts in one block of a crowd.
+BLOCK_TEXTS = 256
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -148,61 +150,28 @@ def near_duplicates(df: DataFrame, percent: int = 80, id_col: str = "doc_id", te
     # Equal sets need no comparison: their smallest id stands for all of them.
     sets = signed.where("set_id IS NOT NULL AND id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("first_id"))
     firsts = signed.join(sets.select(F.col("first_id").alias("id"), "set_id"), ["id", "set_id"]).dropDuplicates(["id"])
-    rows = firsts.select("id", "n_shingles", F.xxhash64("id").alias("draw"), F.explode("keys").alias("key"))
-    buckets = (rows.groupBy("key").agg(F.count("*").alias("size"), F.min("draw").alias("least")).where("size > 1"))
+    rows = firsts.select("id", F.explode("keys").alias("key"))
+    buckets = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("centre")).where("size > 1").drop("size")
     members = saved(rows.join(buckets, "key"), "buckets")
     shared = members.select("id").distinct()
     shingle_sets = saved(_shingle_sets(texts.join(shared, "id", "left_semi").dropDuplicates(["id"]), "text"), "shingle-sets")
 
-    links, labels, centres, before = None, None, 1, 0
-    while True:
-        if labels is None:
-            now = members.withColumn("component", F.col("id"))
-        else:
-            now = (members.join(labels, F.col("id") == F.col("node"), "left").drop("node")
-                   .withColumn("component", F.coalesce("component", "id")))
-            parted = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            now = now.join(parted.where("low <> high").select("key"), "key")
-        found = _confirmed(_candidates(now, centres, before), shingle_sets, percent)
-        found = saved(found, "confirmed")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            labels = connected(links)
-        if now.where(F.col("size") > centres).isEmpty():
-            break
-        before, centres = centres, centres * 8
-    joined = sets
-    if labels is not None:
-        joined = sets.join(labels, F.col("first_id") == F.col("node"), "left")
-    component = F.coalesce("component", "first_id") if labels is not None else F.col("first_id")
-    joined = joined.select("set_id", component.alias("component_id"))
+    pairs = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    links = saved(_confirmed(pairs, shingle_sets, percent), "confirmed")
+    labels = connected(links)
+    crowds = _crowds(members, labels)
+    if not crowds.isEmpty():
+        labels = connected(links.union(saved(_links_in_crowds(crowds, shingle_sets, percent), "confirmed")))
+    joined = (sets.join(labels, F.col("first_id") == F.col("node"), "left")
+              .select("set_id", F.coalesce("component", "first_id").alias("component_id")))
     return (signed.select("id", "n_shingles", "set_id").join(joined, "set_id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
-def _is_centre(centres: int):
-    """Whether a member is among about the first ``centres`` of its bucket, in the order of ``draw``."""
-    share = (F.col("draw") / F.lit(2.0 ** 64) + 0.5) * F.col("size")
-    return (F.col("draw") == F.col("least")) | ((share < centres) if centres > 1 else F.lit(False))
-
-
-def _candidates(members: DataFrame, centres: int, before: int) -> DataFrame:
-    """Pairs of a new centre and a member of its bucket that are not connected yet."""
-    new = _is_centre(centres)
-    if before:
-        new = new & ~_is_centre(before)
-    hubs = members.where(new).select("key", F.col("id").alias("a"), F.col("component").alias("component_a"),
-                                     F.col("n_shingles").alias("size_a"))
-    pairs = hubs.join(members, "key").where("component <> component_a")
-    return pairs.select("a", F.col("id").alias("b"), "size_a", F.col("n_shingles").alias("size_b"))
-
-
 def _confirmed(pairs: DataFrame, shingle_sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    pairs = pairs.where(small * 100 >= large * percent).select("a", "b").distinct()
+    """The pairs (a, b) whose shingle sets are similar enough."""
     left = shingle_sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     right = shingle_sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -211,6 +180,64 @@ def _confirmed(pairs: DataFrame, shingle_sets: DataFrame, percent: int) -> DataF
             .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b"))
 
 
+def _crowds(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (id, component, crowd) of the buckets that are not connected yet; buckets that share a member are one crowd."""
+    now = (members.join(labels, F.col("id") == F.col("node"), "left")
+           .select("key", "id", "centre", F.coalesce("component", "id").alias("component")))
+    parted = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    open_members = saved(now.join(parted.select("key"), "key", "left_semi").select("id", "centre", "component").distinct(), "open-buckets")
+    crowd = connected(open_members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")))
+    return saved(open_members.select("id", "component").distinct().join(crowd.toDF("id", "crowd"), "id"), "crowds")
+
+
+def _links_in_crowds(crowds: DataFrame, shingle_sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect different components of a crowd.
+
+    Members outside the largest component ask, in blocks of ``BLOCK_TEXTS``; each block meets every block of the crowd.
+    """
+    parts = crowds.groupBy("crowd", "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("crowd").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("largest"))
+    sizes = sizes.select("crowd", F.col("largest.component").alias("main"), F.ceil(F.col("all") / BLOCK_TEXTS).alias("blocks"),
+                         F.ceil((F.col("all") - F.col("largest.n")) / BLOCK_TEXTS).alias("asking"))
+    asks = F.col("component") != F.col("main")
+
+    def every(count: str):
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    as_asked = F.transform(every("asking"), lambda i: F.struct(i.alias("row"), F.pmod(F.xxhash64("id"), "blocks").alias("column"), F.lit(False).alias("asks")))
+    as_asking = F.transform(every("blocks"), lambda j: F.struct(F.pmod(F.xxhash64("id", F.lit(1)), "asking").alias("row"), j.alias("column"), F.lit(True).alias("asks")))
+    cells = crowds.join(sizes, "crowd").select("id", "crowd", "component", F.explode(F.when(asks, F.concat(as_asking, as_asked)).otherwise(as_asked)).alias("cell"))
+    keys = ["crowd", "row", "column"]
+    filled = (cells.select("id", "crowd", "component", "cell.*").join(shingle_sets, "id")
+              .repartition(*keys).sortWithinPartitions(*keys))
+    return filled.mapInArrow(lambda batches: (_connections(block, percent) for block in whole_groups(batches, keys)),
+                             T.StructType([T.StructField(c, crowds.schema["id"].dataType) for c in "ab"]))
+
+
+def _connections(block: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """Compare each asking text with all texts of the block that it is not connected with yet."""
+    ids = block.column("id")
+    asks = np.flatnonzero(block.column("asks").to_numpy(zero_copy_only=False))
+    _, part = np.unique(block.column("component").to_numpy(zero_copy_only=False), return_inverse=True)
+    sets = block.column("shingles")
+    sizes = sets.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    distinct, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    found: list[tuple[int, int]] = []
+    for x in asks:
+        if (part == part[x]).all():
+            continue
+        own = np.zeros(len(distinct), np.int32)
+        own[codes[starts[x]:starts[x] + sizes[x]]] = 1
+        common = np.add.reduceat(own[codes], starts)
+        near = np.flatnonzero((common * 100 >= (sizes + sizes[x] - common) * percent) & (part != part[x]))
+        new, first = np.unique(part[near], return_index=True)
+        found += [(x, near[k]) for k in first]
+        part[np.isin(part, new)] = part[x]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose five-word shingle sets overlap by 85 % or more."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), 85)

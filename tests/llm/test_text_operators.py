@@ -81,6 +81,25 @@ def test_near_duplicates_follow_chains(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_a_large_crowd_of_near_copies_equals_all_pairs(spark, monkeypatch):
+    """Copies of two texts with words replaced, so that similarities lie on both sides of the limit and no copy is like all others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 40)
+    texts = []
+    for k in range(240):
+        words, edits = prose(40 + k % 2, 120).split(), random.Random(k)
+        for _ in range(1 + k % 3):
+            words[edits.randrange(120)] = f"edit{edits.randrange(30)}"
+        texts.append(" ".join(words))
+    sets = [set(near_duplicates.shingles(t).tolist()) for t in texts]
+    component, linked = list(range(len(sets))), [[b for b in range(len(sets)) if 100 * len(s & sets[b]) >= 85 * len(s | sets[b])] for s in sets]
+    while (lower := [min(component[b] for b in near) for near in linked]) != component:
+        component = lower
+    assert 10 < len(set(component)) < 200
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df, 85).collect()}
+    assert [found[i] for i in range(len(texts))] == component
+
+
 @pytest.mark.parametrize("index_pieces", [repeated_passages.INDEX_PIECES, 1])  # with 1, every key counts as a very common one
 def test_repeats_equal_a_count_of_all_windows(docs, rows, monkeypatch, index_pieces):
     monkeypatch.setattr(repeated_passages, "INDEX_PIECES", index_pieces)
