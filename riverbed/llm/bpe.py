@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Distinct pieces whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_PIECES = 600_000
+#: Ids whose bytes are gathered in one step.
+DECODED_IDS = 1 << 18
 
 _MASK = (1 << 64) - 1
 _STEP, _MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -160,6 +163,31 @@ class Encoder(dict):
         return list(chain.from_iterable(map(self.__getitem__, pieces)))
 
 
+class Decoder:
+    """The bytes of all tokens laid end to end, from which those of a list of ids are gathered at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        tokens = dict(zip(vocabulary.ids, vocabulary.tokens))
+        laid = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 2)]  # the last one stands for ids outside the vocabulary
+        self.bytes = np.frombuffer(b"".join(laid), np.uint8)
+        self.sizes = np.array([len(t) for t in laid])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = pc.fill_null(lists.flatten(), -1).to_numpy()
+        ids = np.where((ids < 0) | (ids >= len(self.sizes)), len(self.sizes) - 1, ids)
+        after = np.append(0, np.cumsum(self.sizes[ids]))
+        text = np.empty(after[-1], np.uint8)
+        for first in range(0, len(ids), DECODED_IDS):
+            part = ids[first:first + DECODED_IDS]
+            begin, end = after[first], after[first + len(part)]
+            shift = np.repeat(self.starts[part] - after[first:first + len(part)], self.sizes[part])
+            text[begin:end] = self.bytes[np.arange(begin, end) + shift]
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        ends = after[np.append(0, np.cumsum(counts))]
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)]).cast(pa.binary())
+
+
 def encode_texts(df: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
                  ids_col: str = "token_ids") -> DataFrame:
     """Add each whole text's token ids, as ``array<int>``; no special token is read or added.
@@ -190,16 +218,13 @@ def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids"
     Null or empty arrays, null ids and ids outside the vocabulary (such as a
     separator between documents) give no bytes.  A column named ``bytes_col`` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(dict(zip(vocabulary.ids, vocabulary.tokens)))
+    shared = df.sparkSession.sparkContext.broadcast(Decoder(vocabulary))
     kept = df.drop(bytes_col)
     schema = T.StructType([*kept.schema.fields, T.StructField(bytes_col, T.BinaryType())])
 
     def decode(batches):
-        token = shared.value.get
         for batch in batches:
-            texts = [b"".join(token(i, b"") for i in ids or ()) for ids in
-                     (row.values.to_pylist() if row.is_valid else None for row in batch.column(ids_col))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, shared.value.decode(batch.column(ids_col))], names=schema.names)
 
     return kept.mapInArrow(decode, schema)
 
