@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riverbed.llm.common import fold, sample_by_label, with_text_columns
+from riverbed.llm.common import fold, sample_by_label, saved, with_text_columns
 from riverbed.sources.tables import read_table
 
 #: Labelled documents that fitting reads at most.
@@ -30,8 +30,11 @@ FIT_ROWS = 10_000
 #: Part of them that toxic and clean ones share evenly, so that rare toxic ones are seen.  Most stay
 #: clean: it takes many clean texts to tell a toxic word from one that is only rare.
 EVEN = 0.2
-#: Toxic documents that a word or word beginning must be found in, and clean ones per toxic one at most.
+#: Toxic documents that a word or word beginning must be found in (half of them, if there are fewer than twice
+#: as many), and clean ones per toxic one at most.
 LEAST_TOXIC, MOST_CLEAN = 6, 0.02
+#: Toxic tokens make up at least this share of the training tokens; where they are rarer, their runs are repeated.
+TOXIC_SHARE = 0.01
 #: A token or document counts as toxic from this chance on.
 THRESHOLD = 0.5
 
@@ -167,10 +170,13 @@ def toxic_keys(labelled: DataFrame, text_col: str = "text", label_col: str = "to
     toxic = F.col(label_col) == 1
     longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w)))
     last = F.substring_index(F.rtrim(F.col(text_col)), " ", -3)
-    counted = (labelled.withColumn("_longest", longest).withColumn("_last", last).dropDuplicates(["_longest", "_last"])
-               .select(toxic.alias("toxic"), F.explode(keys).alias("key")).groupBy("key")
+    # Of copies, the one with the smallest hash counts, whatever the order of rows.
+    distinct = (labelled.groupBy(longest.alias("longest"), last.alias("last"))
+                .agg(F.min_by(F.struct(toxic.alias("toxic"), keys.alias("keys")), F.struct(F.xxhash64(text_col), toxic)).alias("one")).select("one.*"))
+    least = min(LEAST_TOXIC, (distinct.where("toxic").count() + 1) // 2)
+    counted = (distinct.select("toxic", F.explode("keys").alias("key")).groupBy("key")
                .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")))
-    marking = counted.where((F.col("in_toxic") >= LEAST_TOXIC) & (F.col("in_clean") <= MOST_CLEAN * F.col("in_toxic")))
+    marking = counted.where((F.col("in_toxic") >= max(least, 1)) & (F.col("in_clean") <= MOST_CLEAN * F.col("in_toxic")))
     return {row.key for row in marking.select("key").toLocalIterator()}
 
 
@@ -214,7 +220,13 @@ def fit_documents(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                                              names=["words", "labels"])
 
     runs = sample.mapInArrow(cut, schema).toArrow()
-    return train(runs.column("words").to_pylist(), runs.column("labels").to_pylist())
+    words, labels = runs.column("words").to_pylist(), runs.column("labels").to_pylist()
+    marked = [k for k, run in enumerate(labels) if any(run)]
+    if marked:
+        again = math.ceil(TOXIC_SHARE * sum(map(len, labels)) / sum(map(sum, labels))) - 1
+        words += [words[k] for k in marked] * again
+        labels += [labels[k] for k in marked] * again
+    return train(words, labels)
 
 
 def toxic_spans(text: str, chances: np.ndarray) -> list[dict]:
@@ -263,7 +275,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by a field that learns from four of five folds of the labelled ones."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit_documents(documents.join(labels.where(fold("doc_id", 5) != 0), "doc_id"))
+    # Labels are sampled first: the texts of at most FIT_ROWS documents are read for training, and no other text is moved.
+    chosen = sample_by_label(labels.where((fold("doc_id", 5) != 0) & F.col("toxic").isNotNull()), "doc_id", "toxic", FIT_ROWS, EVEN)
+    model = fit_documents(saved(documents.join(F.broadcast(chosen), "doc_id"), "toxicity-sample"))
     return score_toxicity(documents, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "toxic_spans")

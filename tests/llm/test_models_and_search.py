@@ -37,6 +37,15 @@ def test_rare_toxic_documents_are_learnt_from(spark):
     assert found[1] >= 0.5 > found[2]
 
 
+@pytest.mark.parametrize("toxic", [1, 3, 5, 8])
+def test_a_few_toxic_documents_are_enough(spark, toxic):
+    rows = [(i, prose(i, 30) + (" you zorgblat fool " if i < toxic else " ") + prose(i + 5000, 30), int(i < toxic)) for i in range(1500)]
+    model = toxicity.fit_documents(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    tests = spark.createDataFrame([(1, "baban zorgblat, " + prose(9000)), (2, prose(9001))], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(tests, model).collect()}
+    assert found[1] >= 0.5 > found[2]
+
+
 def test_rare_languages_are_learnt(spark):
     rows = [(i, prose(i, 30), f"rare{i}" if i < 3 else "common") for i in range(2000)]
     model = language.fit_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=40)
