@@ -12,6 +12,7 @@ vectors are filed once per wanted neighbour, and equal queries are searched once
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,7 +91,7 @@ def nearest(df: DataFrame, queries: DataFrame, count: int = 5, id_col: str = "ve
 
     ``queries`` has the same two columns as ``df``.  A query's own row is left out; equal
     scores are ranked by the smaller id.  Vectors that are null or zero, hold a null or
-    a number that is not finite, or differ in length from the first of the sample take no part.
+    a number that is not finite, or do not have the most frequent length of the sample take no part.
     """
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_col).cast("array<double>")
@@ -101,7 +102,7 @@ def nearest(df: DataFrame, queries: DataFrame, count: int = 5, id_col: str = "ve
     sample = bounded_sample(vectors, "id", fit_rows).select("vector").toArrow().column("vector").to_pylist()
     if not sample:
         return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    size = len(sample[0])
+    size, _ = max(Counter(map(len, sample)).items(), key=lambda known: (known[1], known[0]))
     sample = np.array([v for v in sample if len(v) == size])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     random = np.random.default_rng(3)

@@ -82,9 +82,10 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
     vectors = np.random.default_rng(1).normal(size=(80, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(90 + k, vectors[3].tolist()) for k in range(9)]
     rows += [(200, None), (201, [0.0] * 8), (202, [float("nan")] * 8), (203, [None] * 8)]
+    rows = [(-1, [1.0, 2.0]), *rows]  # a truncated vector comes first
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = nearest_vectors.nearest(df, df.where("vec_id % 3 = 0")).collect()
-    usable = {i: np.array(v) / np.linalg.norm(v) for i, v in rows if i < 200}
+    usable = {i: np.array(v) / np.linalg.norm(v) for i, v in rows if 0 <= i < 200}
     for query in (i for i in usable if i % 3 == 0):
         best = sorted((-round(float(usable[query] @ v), 9), i) for i, v in usable.items() if i != query)[:5]
         assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == [i for _, i in best]
