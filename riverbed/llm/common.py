@@ -64,6 +64,7 @@ def with_text_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
             for part in slices(batch, text_col):
                 made = function(part.column(text_col))
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], names=schema.names)
+            pa.default_memory_pool().release_unused()  # Spark keeps idle Python workers, and they would keep this memory
 
     return kept.mapInArrow(run, schema)
 
