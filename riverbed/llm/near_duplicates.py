@@ -157,7 +157,7 @@ def near_duplicates(df: DataFrame, percent: int = 80, id_col: str = "doc_id", te
     shingle_sets = saved(_shingle_sets(texts.join(shared, "id", "left_semi").dropDuplicates(["id"]), "text"), "shingle-sets")
 
     pairs = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    links = saved(_confirmed(pairs, shingle_sets, percent), "confirmed")
+    links = _thinned(saved(_confirmed(pairs, shingle_sets, percent), "confirmed"))
     labels = connected(links)
     crowds = _crowds(members, labels)
     if not crowds.isEmpty():
@@ -170,6 +170,16 @@ def near_duplicates(df: DataFrame, percent: int = 80, id_col: str = "doc_id", te
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Fewer links with the same connected parts, for links from centres (a) to members (b) of their buckets.
+
+    A member keeps the link to its smallest centre, and its other centres, at most one a band, are linked to that one.
+    """
+    centres = links.groupBy("b").agg(F.collect_set("a").alias("centres")).withColumn("a", F.array_min("centres"))
+    between = centres.select("a", F.explode("centres").alias("b")).where("a <> b").distinct()
+    return centres.select("a", "b").union(between)
+
+
 def _confirmed(pairs: DataFrame, shingle_sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough."""
     left = shingle_sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
@@ -186,7 +196,7 @@ def _crowds(members: DataFrame, labels: DataFrame) -> DataFrame:
            .select("key", "id", "centre", F.coalesce("component", "id").alias("component")))
     parted = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     open_members = saved(now.join(parted.select("key"), "key", "left_semi").select("id", "centre", "component").distinct(), "open-buckets")
-    crowd = connected(open_members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")))
+    crowd = connected(_thinned(open_members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))))
     return saved(open_members.select("id", "component").distinct().join(crowd.toDF("id", "crowd"), "id"), "crowds")
 
 
