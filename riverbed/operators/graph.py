@@ -4,116 +4,52 @@ Edges are ``src, dst, weight``.  With N nodes and damping d, the rank solves
 ``r(v) = (1-d)/N + d * (sum_{u->v} r(u) w(u,v)/out(u) + sum_{u dangling} r(u)/N)``.
 
 The dangling term is the same number for every node, so ``r`` is proportional to
-the solution of ``(I - d P^T) x = 1/N`` where P holds only the real links
-(``P[u, v] = w(u,v)/out(u)``, zero rows for dangling nodes); ``r = x / sum(x)``.
-
-That system is solved by block Jacobi.  Nodes are hashed into blocks of at most
-about ``block_nodes`` nodes.  Each round, the flow along links that cross blocks
-is summed per target node (a join and a partial-then-final aggregation), and
-every block then solves its own links exactly, one block per ``applyInPandas``
-group.  A graph that fits one block is solved in one round; a larger one
-converges at least as fast as power iteration.  No task holds more than one
-bounded block, only scalars reach the driver, and the values are checkpointed
-in the shared checkpoint folder every few rounds.
+the solution ``x`` of ``x(v) = 1/N + d * sum_{u->v} x(u) w(u,v)/out(u)``.  Each
+round computes the right side from the last values with one join and one
+aggregation, whatever the size of the graph.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    return (edges.select(F.col("src").alias("node"))
-            .union(edges.select(F.col("dst").alias("node"))).distinct())
-
-
-def _block_solver(damping: float, n_total: int):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Rows with a source are links inside the block (zero self-links list every node);
-        # rows without one carry the flow arriving from other blocks.
-        inside = pdf[pdf["src"].notna()]
-        names = pd.Index(pd.unique(inside["dst"]))
-        k = len(names)
-        a = np.zeros((k, k))
-        np.add.at(a, (names.get_indexer(inside["dst"]), names.get_indexer(inside["src"])),
-                  inside["share"].to_numpy(dtype=float))
-        arriving = pdf[pdf["src"].isna()]
-        b = np.full(k, 1.0 / n_total)
-        np.add.at(b, names.get_indexer(arriving["dst"]), damping * arriving["share"].to_numpy(dtype=float))
-        x = np.linalg.solve(np.eye(k) - damping * a, b)
-        return pd.DataFrame({"node": names, "x": x})
-    return solve
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_rounds: int = 1000,
-             block_nodes: int = 2048, rounds_per_checkpoint: int = 8) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 400,
+             rounds_per_checkpoint: int = 4) -> DataFrame:
     """Rank of every node: ``node, rank`` (ranks sum to 1).
 
-    Stops when the L1 distance to the fixed point, bounded from the last
-    round's movement, is below ``tol`` times the values' sum.  Values are
-    cached each round and checkpointed every ``rounds_per_checkpoint`` rounds,
-    so a lost executor recomputes at most that many rounds.
+    Stops when the L1 distance to the fixed point, bounded from the last round's
+    movement, is below ``tol`` times the values' sum.  Raises ``RuntimeError`` if
+    that takes more than ``max_rounds``.  Values are checkpointed every
+    ``rounds_per_checkpoint`` rounds, so a lost executor costs at most that many.
     """
     spark = edges.sparkSession
     node_type = edges.schema["src"].dataType.simpleString()
     edges = edges.groupBy("src", "dst").agg(F.sum("weight").cast("double").alias("weight"))
-    nodes = _nodes(edges).cache()
-    n = nodes.count()
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    # A link of no weight from each node to itself keeps nodes without incoming links
+    # and brings a node's last value to its new one.
+    links = (edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("share"), F.lit(False).alias("own"))
+             .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("own")))
+             .repartition("src").cache())
+    n = links.where("own").count()
     if n == 0:
-        nodes.unpersist()
+        links.unpersist()
         return spark.createDataFrame([], f"node {node_type}, rank double")
-    # Twice as many blocks as strictly needed keeps hashed blocks under block_nodes.
-    blocks = max(1, math.ceil(2 * n / block_nodes)) if n > block_nodes // 2 else 1
-
-    def block(c):
-        return F.pmod(F.xxhash64(c), F.lit(blocks))
-
-    out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    links = (edges.join(out, "src")
-             .select("src", "dst", (F.col("weight") / F.col("out")).alias("share"),
-                     block("src").alias("sblk"), block("dst").alias("blk")))
-    self_links = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
-                              F.lit(0.0).alias("share"), block("node").alias("blk"))
-    inside = (links.where(F.col("sblk") == F.col("blk")).drop("sblk")
-              .unionByName(self_links).cache())
-    crossing = links.where(F.col("sblk") != F.col("blk")).drop("sblk", "blk").cache()
-    x = nodes.select("node", F.lit(1.0 / n).alias("x"))
-    if blocks > 1:
-        x = x.checkpoint()
-    solve = _block_solver(damping, n)
-    held = []
-    for i in range(max_rounds):
-        arriving = (crossing.join(x.withColumnRenamed("node", "src"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("x") * F.col("share")).alias("share"))
-                    .select(F.lit(None).cast(node_type).alias("src"), "dst", "share", block("dst").alias("blk")))
-        nxt = (inside.unionByName(arriving).groupBy("blk")
-               .applyInPandas(solve, f"node {node_type}, x double")).cache()
-        if blocks == 1:
-            # No link crosses blocks, so the one block's solve is already the fixed point.
-            x = nxt.checkpoint()
-            held.append(nxt)
-            break
-        # This job fills the cache of the new values and measures how far they moved.
-        stats = (nxt.join(x.withColumnRenamed("x", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("moved"), F.sum("x").alias("mass"))
-                 .first())
-        held.append(nxt)
-        x = nxt
+    # Without dangling nodes the values sum to 1/(1-d) from the start, and only their differences have to settle.
+    ranks = links.where("own").select(F.col("src").alias("node"), F.lit(1.0 / n / (1.0 - damping)).alias("x"))
+    for done in range(rounds_per_checkpoint, max_rounds + rounds_per_checkpoint, rounds_per_checkpoint):
+        for _ in range(rounds_per_checkpoint):
+            ranks = (links.join(ranks.select(F.col("node").alias("src"), "x"), "src").groupBy(F.col("dst").alias("node"))
+                     .agg((F.lit(1.0 / n) + damping * F.sum(F.col("x") * F.col("share"))).alias("x"),
+                          F.max(F.when(F.col("own"), F.col("x"))).alias("last")))
+        ranks = ranks.checkpoint()
+        moved, total = ranks.agg(F.sum(F.abs(F.col("x") - F.col("last"))), F.sum("x")).first()
         # Each round contracts the L1 error by at least d: ||x - x*|| <= d * moved / (1 - d).
-        converged = damping * stats["moved"] / (1.0 - damping) <= tol * stats["mass"]
-        if converged or (i + 1) % rounds_per_checkpoint == 0:
-            x = nxt.checkpoint()
-            for df in held:
-                df.unpersist()
-            held = []
-        if converged:
-            break
-    total = x.agg(F.sum("x")).first()[0]
-    for df in (nodes, inside, crossing, *held):
-        df.unpersist()
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+        if damping * moved <= tol * total * (1.0 - damping):
+            links.unpersist()
+            return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    links.unpersist()
+    raise RuntimeError(f"page rank has not converged after {done} rounds")

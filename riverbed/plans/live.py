@@ -213,6 +213,30 @@ def session_duration_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
                 (F.max("duration") / 60.0).alias("max_minutes")))
 
 
+def peak_live_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most sessions of an area running at once on each day, and the first second with that many.
+
+    Starts and ends are summed per second first.  A day is then added up on its own, on top of
+    what still runs from the days before, so a task holds at most one row per second of a day.
+    """
+    start, end = int_from_text("start_time", signed=False), int_from_text("end_time", signed=False)
+    timed = _sessions(spark, tables_dir).distinct().select("area", start.alias("start"), end.alias("end")).where("end > start")
+    moves = F.explode(F.array(F.struct(F.col("start").alias("second"), F.lit(1).alias("begun"), F.lit(1).alias("change")),
+                              F.struct(F.col("end").alias("second"), F.lit(0).alias("begun"), F.lit(-1).alias("change"))))
+    seconds = (timed.select("area", moves.alias("move")).groupBy("area", "move.second")
+               .agg(F.sum("move.begun").alias("begun"), F.sum("move.change").alias("change"))
+               .withColumn("date", F.expr("second div 86400")))
+    earlier = Window.partitionBy("area").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (seconds.groupBy("area", "date").agg(F.sum("change").alias("change"))
+               .select(F.col("area").alias("of_area"), F.col("date").alias("of_date"), F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried")))
+    so_far = Window.partitionBy("area", "date").orderBy("second")
+    running = (seconds.withColumn("running", F.sum("change").over(so_far)).where("begun > 0")
+               .groupBy("area", "date").agg(F.min(F.struct((-F.col("running")).alias("back"), "second")).alias("top")))
+    return (running.join(carried, F.col("area").eqNullSafe(F.col("of_area")) & (F.col("date") == F.col("of_date")))
+            .select("area", F.date_from_unix_date(F.col("date").try_cast("int")).alias("day"),
+                    (F.col("carried") - F.col("top.back")).alias("peak"), F.col("top.second").alias("peak_s")))
+
+
 def gift_kind_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gift lines, valid lines, gold and distinct senders per gift kind."""
     gifts = _gifts(spark, tables_dir).withColumn("amount", int_from_text("gold"))
