@@ -1,8 +1,7 @@
 """Landing-directory files, SequenceFile archives and warehouse tables.
 
 A *files* DataFrame has one row per file: ``path string, modified_at timestamp,
-length bigint, content binary`` -- the shape of Spark's ``binaryFile`` source,
-so a landed table and a live directory are interchangeable.
+length bigint, content binary``.  A landed table and a live directory are interchangeable.
 """
 
 from __future__ import annotations
@@ -12,17 +11,15 @@ from pyspark.sql import functions as F
 
 from riverbed.functions.text import decode_utf8
 from riverbed.sources import versions
+from riverbed.sources.directory import list_files, with_content
 
 
-def read_directory(spark: SparkSession, directory: str, recursive: bool = False) -> DataFrame:
-    """Every file of a directory as a files DataFrame.
+def read_directory(spark: SparkSession, directory: str) -> DataFrame:
+    """Every file below a directory as a files DataFrame, hidden and empty ones included.
 
-    Hadoop's listing skips names starting with ``_`` or ``.``; a landing
-    table (see ``sources.tables``) keeps them.
+    ``path`` starts at the slash after ``directory``.
     """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-            .load(directory)
-            .select("path", F.col("modificationTime").alias("modified_at"), "length", "content"))
+    return with_content(list_files(spark, directory), directory)
 
 
 def whole_files(files: DataFrame) -> DataFrame:

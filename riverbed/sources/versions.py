@@ -63,14 +63,18 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
     write_text(spark, f"{root.rstrip('/')}/{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", version)
 
 
+def pointers(spark: SparkSession, root: str, prefix: str = _PREFIX) -> list[str]:
+    """Names of the pointer files under ``root``, oldest first; none if the folder does not exist."""
+    fs, jvm = _fs(spark, root)
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    if not fs.exists(path):
+        return []
+    return sorted(name for st in fs.listStatus(path) if (name := st.getPath().getName()).startswith(prefix))
+
+
 def current(spark: SparkSession, root: str) -> str:
     """The version path named by the newest pointer under ``root``."""
-    fs, jvm = _fs(spark, root)
-    Path = jvm.org.apache.hadoop.fs.Path
-    if not fs.exists(Path(root)):
-        raise FileNotFoundError(f"nothing published under {root}")
-    names = sorted(st.getPath().getName() for st in fs.listStatus(Path(root))
-                   if st.getPath().getName().startswith(_PREFIX))
+    names = pointers(spark, root)
     if not names:
         raise FileNotFoundError(f"nothing published under {root}")
     return read_text(spark, f"{root.rstrip('/')}/{names[-1]}")
