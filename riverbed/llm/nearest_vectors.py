@@ -5,8 +5,10 @@ not only the sample, is filed under its leaf in each tree.  A query walks all tr
 one shared priority queue: the branch it came closest to taking, in any tree, is opened
 next.  What its leaves hold is then ranked exactly, in double precision.
 
-Leaves meet queries through a co-grouped join, so no task holds more than a leaf.  Equal
-vectors are filed once per wanted neighbour, and equal queries are searched once.
+Leaves meet queries through a co-grouped join.  A leaf with many vectors or queries is split
+into blocks, and each block of its vectors meets each block of its queries, so what a task
+holds is bounded however large the table is.  Equal vectors are filed once per wanted
+neighbour, and equal queries are searched once.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from pyspark.sql import functions as F
 from riverbed.llm.common import bounded_sample, saved
 from riverbed.sources.tables import read_table
 
-#: Vectors that the trees are grown on at most.  Raise it with the data to keep leaves small.
+#: Vectors that the trees are grown on at most.  Raise it with the data to rank fewer candidates.
 FIT_ROWS = 50_000
 TREES, LEAF_ROWS, LEAVES = 12, 256, 150
+#: Vectors and queries that one task compares, on average over the blocks of a leaf.
+BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 
 
 @dataclass
@@ -116,16 +120,13 @@ def nearest(df: DataFrame, queries: DataFrame, count: int = 5, id_col: str = "ve
     def file(batches):
         for batch in batches:
             rows = unit(batch.column("vector"))
-            for t, tree in enumerate(forest.value):
-                leaf = tree.leaves(rows) + (t << 32)
-                yield pa.RecordBatch.from_arrays([pa.array(leaf), *batch.columns], names=["leaf", "id", "vector"])
+            found = np.stack([tree.leaves(rows) + (t << 32) for t, tree in enumerate(forest.value)], axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(found), pa.list_(pa.int64()))], names=["id", "vector", "leaves"])
 
     def route(batches):
         for batch in batches:
-            for k, row in enumerate(unit(batch.column("vector"))):
-                found = pa.array([(t << 32) + leaf for t, leaf in search_leaves(forest.value, row, leaves)], pa.int64())
-                yield pa.RecordBatch.from_arrays([found, *[c.take(pa.array([k] * len(found))) for c in batch.columns]],
-                                                 names=["leaf", "id", "vector"])
+            found = [[(t << 32) + leaf for t, leaf in search_leaves(forest.value, row, leaves)] for row in unit(batch.column("vector"))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=["id", "vector", "leaves"])
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, wanted = right.column("id").to_numpy(), left.column("id").to_numpy()
@@ -143,8 +144,24 @@ def nearest(df: DataFrame, queries: DataFrame, count: int = 5, id_col: str = "ve
     filed = vectors.where(same).withColumn("copy", copies).where(F.col("copy") <= count + 1).drop("copy")
     asked = saved(asked.where(same), "vector-queries")
     once = asked.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector")
-    schema = "leaf long, id long, vector array<double>"
-    found = (once.mapInArrow(route, schema).groupBy("leaf").cogroup(filed.mapInArrow(file, schema).groupBy("leaf"))
+    schema = "id long, vector array<double>, leaves array<long>"
+    once, filed = saved(once.mapInArrow(route, schema), "routed-queries"), saved(filed.mapInArrow(file, schema), "filed-vectors")
+
+    def blocks(rows: DataFrame, name: str, size: int) -> DataFrame:
+        return rows.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    # One row per leaf of the forest, whose size the sample bounds.
+    split = F.broadcast(blocks(once, "query_blocks", BLOCK_QUERIES).join(blocks(filed, "vector_blocks", BLOCK_VECTORS), "leaf"))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row into one block of its own kind, once for every block of the other kind."""
+        return (rows.select(F.explode("leaves").alias("leaf"), "id", "vector").join(split, "leaf")
+                .select("leaf", F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own),
+                        F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "id", "vector"))
+
+    place = ["leaf", "query_blocks", "vector_blocks"]
+    found = (spread(once, "query_blocks", "vector_blocks").groupBy(*place)
+             .cogroup(spread(filed, "vector_blocks", "query_blocks").groupBy(*place))
              .applyInArrow(rank, "first_query long, found long, score double")
              .groupBy("first_query", "found").agg(F.max("score").alias("score")))
     nearest_first = Window.partitionBy("first_query").orderBy(F.desc("score"), "found")

@@ -110,3 +110,26 @@ def test_documents_that_cross_blocks_are_stitched(spark, tmp_path):
     found = sorted((r.path.rpartition("/")[2], r.document, r.first_token, r.n_tokens)
                    for r in token_counts.count_tokens(spark, str(tmp_path), 9, block_bytes=6).collect())
     assert found == [("a.bin", 0, 0, 2), ("a.bin", 1, 3, 0), ("a.bin", 2, 4, 7), ("a.bin", 3, 12, 1), ("b.bin", 0, 0, 0), ("d.bin", 0, 0, 1)]
+
+
+def test_nearest_vectors_when_trees_and_leaves_are_split(spark, monkeypatch):
+    """Trees with many leaves find nearly all neighbours, and splitting the leaves into blocks changes nothing."""
+    random = np.random.default_rng(12)
+    vectors = random.normal(size=(60, 16))[random.integers(0, 60, 6000)] + random.normal(size=(6000, 16)) * 0.4
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    queries = df.where("vec_id % 50 = 0")
+    whole = {tuple(r)[:3] for r in nearest_vectors.nearest(df, queries, leaves=60).collect()}
+    monkeypatch.setattr(nearest_vectors, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(nearest_vectors, "BLOCK_QUERIES", 7)
+    assert {tuple(r)[:3] for r in nearest_vectors.nearest(df, queries, leaves=60).collect()} == whole
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    scores = unit[::50] @ unit.T
+    scores[np.arange(120), np.arange(0, 6000, 50)] = -2
+    want = {(50 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:5]}
+    assert len(whole) == 600
+    assert len({(q, i) for q, _, i in whole} & want) >= 0.9 * len(want)
+
+
+def test_nearest_vectors_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert nearest_vectors.nearest(df, df).collect() == []
