@@ -11,6 +11,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,18 +56,23 @@ def corrected_lines(lines: DataFrame) -> DataFrame:
 
 
 FIRST_OUT = "mid string, day date, seq long, page_id string"
-FIRST_STATE = "emitted boolean"
 
 
-def first_visit(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-seq entry of a (device, day) once."""
-    parts = [c for c in chunks]
-    if state.exists:
-        return
-    batch = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
-    row = batch.loc[[batch["seq"].idxmin()]]
-    state.update((True,))
-    yield row[["mid", "day", "seq", "page_id"]]
+def smallest_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest-seq entry of each (device, day) in a partition."""
+    best: dict[tuple, tuple] = {}
+    schema = None
+    for batch in batches:
+        schema = batch.schema
+        for mid, day, seq, page_id in zip(*(column.to_pylist() for column in batch.columns)):
+            held = best.get((mid, day))
+            if held is None or (seq is not None and (held[0] is None or seq < held[0])):
+                best[mid, day] = seq, page_id
+    if best:
+        rows = [(*key, *entry) for key, entry in best.items()]
+        for start in range(0, len(rows), 10_000):
+            columns = zip(*rows[start:start + 10_000])
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def first_visits(lines: DataFrame) -> DataFrame:
@@ -78,7 +84,6 @@ def first_visits(lines: DataFrame) -> DataFrame:
     """
     parsed = b.clean(b.parse_lines(lines))
     entries = (parsed.where(~F.col("is_start") & F.col("last_page_id").isNull() & F.col("ts_ms").isNotNull())
-               .select("mid", "seq", "page_id", unix_day_ms(F.col("ts_ms")).alias("day")))
-    return (entries.groupBy("mid", "day")
-            .applyInPandasWithState(first_visit, FIRST_OUT, FIRST_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+               .select("mid", unix_day_ms(F.col("ts_ms")).alias("day"), "seq", "page_id"))
+    # All entries of a pair in a micro-batch meet in one partition, so at most one of them reaches the kept flags.
+    return entries.repartition("mid", "day").mapInArrow(smallest_entries, FIRST_OUT).dropDuplicates(["mid", "day"])
