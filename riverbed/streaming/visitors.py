@@ -1,8 +1,8 @@
-"""Keyed state for the behaviour log: the new-visitor flag and first visits per day.
+"""State for the behaviour log: the new-visitor flag and first visits per day.
 
-Only claims (``is_new`` exactly "1") reach the state operator; every other
-line passes through untouched, so state holds one boolean per device that has
-ever claimed, and a hot device's non-claim traffic never touches it.
+Only claims (``is_new`` exactly "1") reach the flag's state; every other line passes
+through untouched, so state holds the name of each device that has ever claimed.
+Python is called for groups of devices, not for each one: a call costs far more than a device.
 """
 
 from __future__ import annotations
@@ -25,30 +25,46 @@ from riverbed.operators import behaviour as b
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLAIM_OUT = "seq long, mid string, value string, arrived_at timestamp, is_new string"
-CLAIM_STATE = "seen boolean"
+CLAIM_STATE = "seen array<string>"
+#: Groups that devices are dealt to.  A micro-batch rewrites the state of the groups in which a device claims for the
+#: first time.  The number belongs to the state: with another one, a job needs a new checkpoint.
+DEVICE_GROUPS = 1024
 
 
 def decide_claims(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per device and micro-batch: the smallest-seq claim keeps "1" unless one was seen before.
 
-    Every chunk of the group is read before deciding, so the order is by seq
-    across all of them, not by chunk order.
+    The order is by seq across all chunks of the group, not by chunk order.  Only the claims that
+    may still be a device's first are held back, so a device with many claims takes no memory.
     """
-    parts = [c for c in chunks]
-    batch = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
-    seen = state.exists and bool(state.get[0])
-    first = None if seen else batch["seq"].min()
-    batch = batch.assign(is_new=(batch["seq"] == first).map({True: "1", False: "0"}))
-    state.update((True,))
-    yield batch[["seq", "mid", "value", "arrived_at", "is_new"]]
+    seen = set(state.get[0]) if state.exists else set()
+    new: set[str] = set()
+    firsts = None
+    for chunk in chunks:
+        chunk = chunk[["seq", "mid", "value", "arrived_at"]]
+        if seen:
+            known = chunk["mid"].isin(seen)
+            yield chunk[known].assign(is_new="0")
+            chunk = chunk[~known]
+        new.update(chunk["mid"])
+        waiting = chunk if firsts is None else pd.concat([firsts, chunk], ignore_index=True)
+        first = waiting["seq"] == waiting.groupby("mid")["seq"].transform("min")
+        yield waiting[~first].assign(is_new="0")
+        firsts = waiting[first]
+    yield firsts.assign(is_new="1")
+    if new:
+        state.update((sorted(seen | new),))
 
 
 def corrected_lines(lines: DataFrame) -> DataFrame:
     """Clean lines of a stream with ``is_new`` corrected across micro-batches and restarts."""
-    parsed = b.clean(b.parse_lines(lines))
-    others = parsed.where(~F.col("claim")).withColumn("is_new", F.col("is_new_in"))
-    claims = (parsed.where(F.col("claim")).select("seq", "mid", "value", "arrived_at")
-              .groupBy("mid")
+    others = b.clean(b.parse_lines(lines)).where(~F.col("claim")).withColumn("is_new", F.col("is_new_in"))
+    # A claim's text holds "1" as it is or with an escape; no other line need be parsed to find the claims.
+    may_claim = F.col("value").contains('"1"') | F.col("value").contains("\\")
+    parsed = b.clean(b.parse_lines(lines.where(may_claim)))
+    group = F.pmod(F.xxhash64("mid"), F.lit(DEVICE_GROUPS)).alias("device_group")
+    claims = (parsed.where(F.col("claim")).select("seq", "mid", "value", "arrived_at", group)
+              .groupBy("device_group")
               .applyInPandasWithState(decide_claims, CLAIM_OUT, CLAIM_STATE, "append",
                                       GroupStateTimeout.NoTimeout))
     decided = b.parse_lines(claims.select("seq", "value", "arrived_at", "is_new"))
