@@ -78,6 +78,25 @@ def test_quality_ranks_prose_above_repeated_words(spark):
     assert all(0 <= s <= 1 for s in found.values())
 
 
+def test_quality_is_fitted_on_all_pairs_of_all_rows(spark):
+    random = np.random.default_rng(3)
+    figures, good, weights = random.normal(size=(40, 4)), np.arange(40) % 3 > 0, random.normal(size=4)
+    loss, slope = quality.pair_loss(np.ones(40), figures, good, weights, 0.0)
+    pairs = np.array([a - b for a in figures[good] for b in figures[~good]])
+    assert loss == pytest.approx(np.log1p(np.exp(-pairs @ weights)).mean())
+    assert slope == pytest.approx((-pairs / (1 + np.exp(pairs @ weights))[:, None]).mean(0))
+    rows = [([float(i % 7 == 0)] + [float(i % 5)] * 11, int(i % 7 > 0)) for i in range(700)]
+    model = quality.fit(spark.createDataFrame(rows, "features array<double>, quality int"))
+    scores = model.score(np.array([r[0] for r in rows]))
+    assert ((scores >= quality.THRESHOLD_SCORE) == [r[1] == 1 for r in rows]).all()
+
+
+def test_value_at_a_place_equals_sorting(spark):
+    values = [*np.random.default_rng(4).normal(size=300).tolist(), *[0.25] * 50, 1e9, -1e-9]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [quality.value_at(df, "v", k) for k in (0, 190, 351)] == [sorted(values)[k] for k in (0, 190, 351)]
+
+
 def test_neighbours_equal_brute_force_on_a_small_table(spark):
     vectors = np.random.default_rng(1).normal(size=(80, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(90 + k, vectors[3].tolist()) for k in range(9)]
