related_hosts: count each pair of hosts once, in as many tasks as the pairs need

Symptom: The number of tasks followed the small table of senders and hosts, not the many pairs made from it, so each task held more pairs as the table grew and spilled to disk.
Evidence: On 300,000 gifts the fullest task held 222 MB, and pairs were shuffled three times, twice only to look up how many senders a host has.
Fix: Each two hosts are counted as one pair that brings those numbers along, and the number of tasks is set from the number of pairs.
Effect: at 1 GB of input CPU 1038 -> 711 s, shuffle 2.16 -> 1.63 GB, spill 0.16 -> 0.00 GB, read 0.80 -> 0.67 GB, longest task 30 -> 5 s, peak JVM execution memory of a task 873 -> 235 MB; at 6 GB of input CPU 4348 -> 2584 s, shuffle 14.75 -> 12.61 GB, spill 3.69 -> 0.00 GB, read 5.07 -> 4.00 GB, longest task 123 -> 9 s, peak JVM execution memory of a task 1845 -> 373 MB; with hot keys, at 1 GB of input CPU 27149 -> 11919 s, shuffle 56.38 -> 35.94 GB, spill 80.99 -> 19.51 GB, read 0.56 -> 0.43 GB, longest task 966 -> 51 s, peak JVM execution memory of a task 3611 -> 1246 MB.

@@ -18,6 +18,8 @@ from riverbed.operators import gifts as g
 from riverbed.operators.ranking import format_ranking, rank_within, top_n_per_group
 from riverbed.sources.tables import read_table
 
+#: About how many pairs of hosts with a common sender one task builds or counts.
+PAIRS_PER_TASK = 500_000
 
 
 def _by_gold():
@@ -301,20 +303,27 @@ def related_hosts(spark: SparkSession, tables_dir: str, count: int = 10, split:
     """For each host the other hosts whose gift senders overlap most with its own.
 
     Hosts meet through the senders they share.  The hosts of a sender who supports more than
-    ``split`` are cut into parts, each paired with all of them in a group of its own.
+    ``split`` are cut into parts, each paired with all of them in a group of its own.  Two hosts are
+    counted as one pair, and each brings its number of senders along.  A small table makes many
+    pairs, so the number of tasks follows the pairs and not the size of what they are made from.
     """
     hosts = _sessions(spark, tables_dir).where("vid IS NOT NULL").select("vid", F.col("uid").alias("host")).distinct()
     gifts = _gifts(spark, tables_dir).where("vid IS NOT NULL").select("vid", F.col("uid").alias("sender")).distinct()
     supports = gifts.join(hosts, "vid").select("sender", "host").distinct().persist()
     supporters = supports.groupBy("host").agg(F.count("*").alias("n"))
-    parts = supports.groupBy("sender").agg(F.ceil(F.count("*") / split).alias("parts")).where("parts > 1")
-    dealt = supports.join(parts, "sender", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    own = dealt.select("sender", F.pmod(F.xxhash64("host"), "parts").alias("part"), F.col("host").alias("uid"))
-    others = dealt.select("sender", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("host").alias("related_uid"))
-    common = (own.join(others, ["sender", "part"]).where("uid <> related_uid")
-              .groupBy("uid", "related_uid").agg(F.count("*").alias("common")))
-    sized = (common.join(supporters.select(F.col("host").alias("uid"), F.col("n").alias("own")), "uid")
-             .join(supporters.select(F.col("host").alias("related_uid"), F.col("n").alias("other")), "related_uid")
-             .withColumn("overlap", F.col("common") / (F.col("own") + F.col("other") - F.col("common"))))
-    return (top_n_per_group(sized, ["uid"], [F.desc("overlap"), F.asc("related_uid")], count)
+    supported = supports.where("sender IS NOT NULL").groupBy("sender").agg(F.count("*").alias("n"))
+    tasks = 1 + int((supported.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0) / 2 / PAIRS_PER_TASK)
+    parts = supported.select("sender", F.ceil(F.col("n") / split).alias("parts")).where("parts > 1")
+    dealt = supports.join(supporters, "host").join(parts, "sender", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    first = (dealt.select("sender", F.pmod(F.xxhash64("host"), "parts").alias("part"), F.col("host").alias("a"), F.col("n").alias("a_n"))
+             .repartition(tasks, "sender", "part"))
+    second = (dealt.select("sender", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                           F.col("host").alias("b"), F.col("n").alias("b_n")).repartition(tasks, "sender", "part"))
+    pairs = (first.join(second, ["sender", "part"]).where("a < b").repartition(tasks, "a", "b")
+             .groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("common"))
+             .withColumn("overlap", F.col("common") / (F.col("a_n") + F.col("b_n") - F.col("common"))))
+    both_ways = F.explode(F.array(F.struct(F.col("a").alias("uid"), F.col("b").alias("related_uid")),
+                                  F.struct(F.col("b").alias("uid"), F.col("a").alias("related_uid"))))
+    related = pairs.select(both_ways.alias("hosts"), "common", "overlap").select("hosts.*", "common", "overlap")
+    return (top_n_per_group(related, ["uid"], [F.desc("overlap"), F.asc("related_uid")], count)
             .select("uid", "rank", "related_uid", "common", "overlap"))

@@ -54,6 +54,23 @@ def test_related_hosts_equal_all_pairs(spark, sf0001, split):
     assert want and {tuple(r) for r in live.related_hosts(spark, sf0001, split=split).collect()} == want
 
 
+def test_related_hosts_spread_their_pairs(spark, tmp_path, monkeypatch):
+    """Made-up sender "fan" supports 40 hosts, so 800 pairs need 9 tasks.  A gift without a sender counts as one more sender."""
+    monkeypatch.setattr(live, "PAIRS_PER_TASK", 100)
+    hosts = [f"h{i:02d}" for i in range(40)]
+    sessions = [(f"v{h}", h) for h in [*hosts, "h00", "alone"]] + [(None, "h01")]
+    gifts = [(f"v{h}", "fan") for h in [*hosts, "h00"]] + [("vh00", None), ("vh01", None), ("vh02", "b"), ("vh03", "b"), ("valone", "c"), (None, "fan")]
+    spark.createDataFrame(sessions, "vid string, uid string").write.parquet(table_path(str(tmp_path), "live_sessions"))
+    spark.createDataFrame(gifts, "vid string, uid string").write.parquet(table_path(str(tmp_path), "gift_records"))
+    related = live.related_hosts(spark, str(tmp_path), count=2)
+    found = {(r.uid, r.rank): (r.related_uid, r.common, r.overlap) for r in related.collect()}
+    assert len(found) == 80
+    assert found["h00", 1] == ("h04", 1, 0.5) and found["h00", 2] == ("h05", 1, 0.5)
+    assert found["h03", 1] == ("h02", 2, 1.0) and found["h02", 1] == ("h03", 2, 1.0)
+    assert found["h39", 1] == ("h04", 1, 1.0) and found["h04", 1] == ("h05", 1, 1.0)
+    assert "hashpartitioning(a" in (plan := related._jdf.queryExecution().executedPlan().toString()) and ", 9), REPARTITION_BY_NUM" in plan
+
+
 def shop(spark, folder, rows, rules=()):
     """Write made-up changes (table, op, before, after) and routing rules as tables below ``folder``."""
     records = [(i, f"s.shop.{t}", json.dumps({"before": b, "after": a, "op": op, "ts_ms": 1000 + i}, default=float), None)
