@@ -38,7 +38,10 @@ def _commit_file(out_root: str, batch_id: int) -> str:
 
 
 class RouteBatch:
-    """The per-micro-batch routing step (a ``foreachBatch`` function) over records with ``is_rule``."""
+    """The per-micro-batch routing step (a ``foreachBatch`` function) over records with ``is_rule``.
+
+    No change may come twice, in one batch or in two: the stream leaves out what is delivered again.
+    """
 
     def __init__(self, out_root: str, database: str = "shop", catalog: str | None = None):
         self.out_root, self.database, self.catalog = out_root.rstrip("/"), database, catalog
@@ -56,9 +59,11 @@ class RouteBatch:
             changes = batch.where(~F.col("is_rule") & (F.get(F.split("topic", "[.]"), 1) == self.database)).select("seq", "topic", "value", "commit_ms")
             if before["waiting"]:
                 changes = changes.unionByName(spark.read.schema(f"{RECORD}, commit_ms bigint").parquet(before["waiting"]))
-            early = F.coalesce(F.col("commit_ms") >= F.lit(done["rules_until"]), F.lit(done["rules_until"] is None))
+            # Plain comparisons reach the Parquet reader, which then skips waiting changes that are all early or all due.
+            time, until = F.col("commit_ms"), done["rules_until"]
+            early, due = (F.lit(True), F.lit(False)) if until is None else (time >= until, time.isNull() | (time < until))
             changes.where(early).write.parquet(f"{folder}/waiting")
-            rows = routed(c.drop_deletes(c.envelopes(changes.where(~early), self.database)), rules)
+            rows = routed(c.drop_deletes(c.envelopes(changes.where(due), self.database, dedupe=False)), rules)
             rows.select(*[field.split()[0] for field in ROUTED.split(", ")]).write.parquet(f"{folder}/rows")
             done |= {"rows": f"{folder}/rows", "waiting": f"{folder}/waiting"}
             dimensions = spark.read.schema(ROUTED).parquet(done["rows"]).where("output = 'dimension'")
@@ -72,10 +77,12 @@ class RouteBatch:
     def _rules(self, new: DataFrame, before: dict, folder: str) -> tuple[DataFrame, str | None, int | None]:
         """All rule records so far, where they are kept, and the time that the rule feed has reached."""
         spark = new.sparkSession
-        edits = new.where(F.get(F.split("topic", "[.]"), 2).isNotNull()).select("seq", "topic", "value")  # heartbeats name no table
-        times = [t for t in (before["rules_until"], new.agg(F.max("commit_ms")).first()[0]) if t is not None]
+        table = F.get(F.split("topic", "[.]"), 2)  # heartbeats name no table
+        edits = new.where(table.isNotNull()).select("seq", "topic", "value")
+        latest, edited = new.agg(F.max("commit_ms"), F.count(table)).first()
+        times = [t for t in (before["rules_until"], latest) if t is not None]
         place = before["rules"]
-        if place is None or not edits.isEmpty():
+        if place is None or edited:
             if place:
                 edits = edits.unionByName(spark.read.schema(RECORD).parquet(place))
             edits.coalesce(1).write.parquet(folder)  # a table of rules, small by its nature

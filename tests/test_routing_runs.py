@@ -107,6 +107,22 @@ def test_changes_wait_for_rules_that_arrive_late(spark, feeds):
     assert found == [(11, "dimension", "dim_runs_u"), (12, "fact", "007"), (13, "fact", "007"), (600, "fact", "later")]
 
 
+def test_due_changes_are_picked_in_the_scan_and_not_shuffled(spark, feeds, monkeypatch):
+    """Changes without a commit time or a value wait only for the first rule."""
+    plans, routed = [], streams.routed
+
+    def watched(changes, rules):
+        plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        return routed(changes, rules)
+
+    monkeypatch.setattr(streams, "routed", watched)
+    timeless = 14, "s.shop.f", json.dumps({"before": None, "after": {"id": 1}, "op": "c"})
+    assert feeds([*changes((11, "u", 1), (11, "u", 1), (900, "f", 1)), timeless, (15, "s.shop.f", None)], []) == []
+    assert feeds([], [*RULES, heartbeat(1500)]) == [(11, "dimension", "dim_runs_u"), (14, "unrouted", None)]
+    assert feeds(changes((900, "f", 1)), [heartbeat(3000)]) == [(11, "dimension", "dim_runs_u"), (14, "unrouted", None), (900, "fact", "007")]
+    assert "HashAggregate" not in plans[-1] and "LessThan(commit_ms,3000)" in plans[-1]
+
+
 def test_a_batch_that_failed_half_way_is_repeated_whole(spark, feeds, monkeypatch):
     """The job stops after the dimension rows are merged, before the batch is committed."""
     with monkeypatch.context() as broken:
